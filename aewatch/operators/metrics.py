@@ -59,17 +59,19 @@ def classification_report(scored: DataFrame, cut: float = 0.5) -> DataFrame:
     p0, r0 = ratio(tn, tn + fn), ratio(tn, tn + fp)
     s1, s0 = tp + fn, tn + fp
     total = s0 + s1
+    def row(label, precision, recall, f1_value, support):
+        return F.struct(F.lit(label).alias("row_label"),
+                        precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"),
+                        f1_value.cast("double").alias("f1"), support.alias("support"))
+
     rows = F.array(
-        F.struct(F.lit("0").alias("row_label"), p0.alias("precision"), r0.alias("recall"),
-                 f1(p0, r0).alias("f1"), s0.alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1(p1, r1), s1),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 ratio(tp + tn, total), total),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2,
-                 (f1(p0, r0) + f1(p1, r1)) / 2, total),
-        F.struct(F.lit("weighted avg"), ratio(p0 * s0 + p1 * s1, total),
-                 ratio(r0 * s0 + r1 * s1, total),
-                 ratio(f1(p0, r0) * s0 + f1(p1, r1) * s1, total), total),
+        row("0", p0, r0, f1(p0, r0), s0),
+        row("1", p1, r1, f1(p1, r1), s1),
+        row("accuracy", F.lit(None), F.lit(None), ratio(tp + tn, total), total),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1(p0, r0) + f1(p1, r1)) / 2, total),
+        row("weighted avg", ratio(p0 * s0 + p1 * s1, total), ratio(r0 * s0 + r1 * s1, total),
+            ratio(f1(p0, r0) * s0 + f1(p1, r1) * s1, total), total),
     )
     return cm.select(F.inline(rows)).select(
         "row_label", "precision", "recall", "f1", F.col("support").cast("long"))

@@ -200,44 +200,57 @@ def annotate(notes: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
                         F.transform(F.col("_spans"), normalise).alias("entities"))
 
 
+def _unnest(annotated: DataFrame, array_col: str, *keep: str) -> DataFrame:
+    """One row per element of a per-note span array, with the ``keep`` columns.
+
+    An outer generator plus a filter on its output: an inner generator makes
+    Catalyst infer a ``size(array) > 0`` filter and push it below the
+    projections, where the whole extraction expression would be inlined and
+    evaluated again inside the array lambdas.
+    """
+    return (annotated.select(*keep, F.inline_outer(array_col))
+            .where(F.col("start").isNotNull()))
+
+
 def note_tokens(notes: DataFrame) -> DataFrame:
     """One row per note row and token: (note_id, pos, token)."""
     toks = F.regexp_extract_all(F.lower(F.col("note_text")), F.lit(TOKEN_PATTERN), 0)
-    return notes.select("note_id", F.posexplode(toks).alias("pos", "token")).select(
-        "note_id", F.col("pos").cast("int"), "token")
+    return (notes.select("note_id", F.posexplode_outer(toks).alias("pos", "token"))
+            .where(F.col("pos").isNotNull())
+            .select("note_id", F.col("pos").cast("int"), "token"))
 
 
 def entity_spans(annotated: DataFrame) -> DataFrame:
     """Non-overlapping AE and drug spans: (note_id, start, end, label, phrase)."""
-    return annotated.select("note_id", F.inline("entities")).select(
+    return _unnest(annotated, "entities", "note_id").select(
         "note_id", "start", "end", "label", "phrase")
 
 
 def severity_spans(annotated: DataFrame) -> DataFrame:
     """Every severity phrase occurrence: (note_id, start, end, term, grade)."""
-    return annotated.select("note_id", F.inline("severities"))
+    return _unnest(annotated, "severities", "note_id")
 
 
 def severity_links(annotated: DataFrame) -> DataFrame:
     """Linked severity per AE span: (note_id, start, end, severity_grade, severity_term)."""
-    return (annotated.select("note_id", F.inline("entities")).where(F.col("label") == AE)
+    return (_unnest(annotated, "entities", "note_id").where(F.col("label") == AE)
             .select("note_id", "start", "end", "severity_grade", "severity_term"))
 
 
 def negation_flags(annotated: DataFrame) -> DataFrame:
     """Negation per AE span: (note_id, start, end, negated)."""
-    return (annotated.select("note_id", F.inline("entities")).where(F.col("label") == AE)
+    return (_unnest(annotated, "entities", "note_id").where(F.col("label") == AE)
             .select("note_id", "start", "end", "negated"))
 
 
 def normalize_terms(annotated: DataFrame) -> DataFrame:
     """Distinct (label, surface) -> concept over all entity spans."""
-    return (annotated.select(F.inline("entities"))
+    return (_unnest(annotated, "entities")
             .select("label", "surface", "concept").distinct())
 
 
 def _mentions(annotated: DataFrame, keep_negated: bool) -> DataFrame:
-    spans = annotated.select("note_id", "patient_id", "timestamp", F.inline("entities"))
+    spans = _unnest(annotated, "entities", "note_id", "patient_id", "timestamp")
     if not keep_negated:
         spans = spans.where(~F.col("negated"))
     return spans.select(
@@ -272,13 +285,12 @@ def extraction_counts(annotated: DataFrame) -> DataFrame:
 
 def annotation_audit(annotated: DataFrame) -> DataFrame:
     """Every entity and severity span per note row, negated ones included."""
-    ents = annotated.select("note_id", F.inline("entities")).select(
+    ents = _unnest(annotated, "entities", "note_id").select(
         "note_id", F.col("label").alias("kind"), "start", "end", "covered",
         F.when(F.col("label") == AE, F.col("negated")).otherwise(F.lit(False)).alias("negated"),
         F.col("severity_grade").cast("int").alias("severity_grade"),
         F.col("concept").alias("concept"))
-    sevs = annotated.select(
-        "note_id", "pieces", F.inline("severities")).select(
+    sevs = _unnest(annotated, "severities", "note_id", "pieces").select(
         "note_id", F.lit(SEVERITY).alias("kind"), "start", "end",
         _covered(F.col("pieces"), F.col("start"), F.col("end")).alias("covered"),
         F.lit(None).cast("boolean").alias("negated"),
