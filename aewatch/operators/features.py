@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from aewatch.config import DAY_US, DEFAULT_CONFIG, AEConfig
 from aewatch.functions.columns import floored_days, micros, risk_proxy
 from aewatch.operators.asof import asof_totals
+from aewatch.sources.loaders import NOTES_SQL, PATIENTS_SQL
 
 BASELINE_COLUMNS = ("age", "baseline_risk_score", "cancer_type", "n_drugs_regimen")
 WINDOW_COLUMNS = (
@@ -330,3 +331,55 @@ def note_history(labelled: DataFrame, mentions: DataFrame,
                         "mention_timestamp", "entity_text",
                         F.col("severity_grade").cast("int").alias("severity_grade"),
                         (F.col("m_us") >= F.col("t_us") - F.lit(rw)).alias("in_recent"))
+
+
+# Reference statements in DuckDB SQL over the raw tables, for the baseline and
+# note-gap columns with the default drug list. Tests compare the jobs with them.
+RISK_PROXY_SQL = f"""
+SELECT patient_id, least(greatest(age / 80.0, 0.1), 1.0) AS risk_proxy
+FROM ({PATIENTS_SQL})
+"""
+
+REGIMEN_FEATURES_SQL = f"""
+SELECT patient_id, len(treatment_regimen)::INTEGER AS n_drugs_regimen,
+       list_contains(treatment_regimen, 'Cisplatin')::INTEGER AS has_Cisplatin,
+       list_contains(treatment_regimen, 'Paclitaxel')::INTEGER AS has_Paclitaxel,
+       list_contains(treatment_regimen, 'Pembrolizumab')::INTEGER AS has_Pembrolizumab,
+       list_contains(treatment_regimen, 'Letrozole')::INTEGER AS has_Letrozole,
+       list_contains(treatment_regimen, 'Trastuzumab')::INTEGER AS has_Trastuzumab,
+       list_contains(treatment_regimen, 'Oxaliplatin')::INTEGER AS has_Oxaliplatin
+FROM ({PATIENTS_SQL})
+"""
+
+BASELINE_JOIN_SQL = f"""
+WITH notes AS ({NOTES_SQL}), regimen AS ({REGIMEN_FEATURES_SQL}), patients AS ({PATIENTS_SQL})
+SELECT n.note_id, n.patient_id,
+       CASE WHEN p.patient_id IS NULL THEN -1.0 ELSE p.age END AS age,
+       CASE WHEN p.patient_id IS NULL THEN -1.0 ELSE coalesce(p.baseline_risk_score, 0.0) END
+           AS baseline_risk_score,
+       CASE WHEN p.patient_id IS NULL THEN 'Unknown' ELSE coalesce(p.cancer_type, 'Unknown') END
+           AS cancer_type,
+       coalesce(r.n_drugs_regimen, 0) AS n_drugs_regimen,
+       coalesce(r.has_Cisplatin, 0) AS has_Cisplatin,
+       coalesce(r.has_Paclitaxel, 0) AS has_Paclitaxel,
+       coalesce(r.has_Pembrolizumab, 0) AS has_Pembrolizumab,
+       coalesce(r.has_Letrozole, 0) AS has_Letrozole,
+       coalesce(r.has_Trastuzumab, 0) AS has_Trastuzumab,
+       coalesce(r.has_Oxaliplatin, 0) AS has_Oxaliplatin
+FROM notes n
+LEFT JOIN patients p ON p.patient_id = n.patient_id
+LEFT JOIN regimen r ON r.patient_id = n.patient_id
+"""
+
+DAYS_SINCE_LAST_NOTE_SQL = f"""
+WITH ordered AS (
+    SELECT note_id, patient_id, timestamp,
+           lag(timestamp) OVER (PARTITION BY patient_id ORDER BY timestamp, note_id) AS prev
+    FROM ({NOTES_SQL})
+)
+SELECT note_id, patient_id,
+       CASE WHEN prev IS NULL THEN -1
+            ELSE floor((epoch_us(timestamp) - epoch_us(prev)) / 86400000000.0)::BIGINT END
+           AS days_since_last_note
+FROM ordered
+"""

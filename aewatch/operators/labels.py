@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aewatch.config import DAY_US, DEFAULT_CONFIG, AEConfig
 from aewatch.functions.columns import micros
 from aewatch.operators.asof import asof_totals
+from aewatch.sources.loaders import EVENTS_SQL, NOTES_SQL
 
 LABEL_COLUMNS = ("note_id", "patient_id", "timestamp", "note_text", "severe_ae_in_period")
 
@@ -59,3 +60,18 @@ def outcome_labels(notes: DataFrame, events: DataFrame,
             .select("note_id", "patient_id", "timestamp", "note_text",
                     F.coalesce(F.col("severe_ae_in_period"), F.lit(0)).cast("int")
                     .alias("severe_ae_in_period")))
+
+
+# Reference statement of the outcome label in DuckDB SQL over the raw tables:
+# an EXISTS subquery per note, independent of the as-of totals above.
+OUTCOME_LABELS_SQL = f"""
+WITH notes AS ({NOTES_SQL}), events AS ({EVENTS_SQL})
+SELECT n.note_id, n.patient_id, n.timestamp, n.note_text,
+       CASE WHEN EXISTS (
+           SELECT 1 FROM events e
+           WHERE e.patient_id = n.patient_id AND e.ae_grade >= 3
+             AND e.ae_timestamp > n.timestamp
+             AND e.ae_timestamp <= n.timestamp + INTERVAL 30 DAY
+       ) THEN 1 ELSE 0 END AS severe_ae_in_period
+FROM notes n
+"""

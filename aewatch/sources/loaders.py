@@ -145,3 +145,69 @@ def rejected_row_counts(patients_raw: DataFrame, notes_raw: DataFrame,
     failed = reduce(DataFrame.unionByName, parts).where(F.col("rule").isNotNull())
     return (failed.groupBy("source_table", "rule")
             .agg(F.count(F.lit(1)).cast("long").alias("n_rows")))
+
+
+# Reference statements of the three loaders and the rejection report, in
+# DuckDB SQL over the raw tables. Tests compare the jobs with them.
+_TIME_OF = """CASE
+    WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        THEN try_strptime({c}, '%Y-%m-%d')
+    WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+        THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+        THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%S')
+END"""
+_NUMBER_OF = "CASE WHEN isfinite(try_cast(trim({c}, ' ') AS DOUBLE)) THEN try_cast(trim({c}, ' ') AS DOUBLE) END"
+_WHOLE_OF = ("CASE WHEN isfinite(try_cast(trim({c}, ' ') AS DOUBLE)) AND try_cast(trim({c}, ' ') AS DOUBLE)"
+             " = floor(try_cast(trim({c}, ' ') AS DOUBLE)) THEN try_cast(try_cast(trim({c}, ' ') AS DOUBLE) AS INTEGER) END")
+
+PATIENTS_SQL = f"""
+SELECT patient_id,
+       {_NUMBER_OF.format(c='age')} AS age,
+       cancer_type,
+       CASE WHEN treatment_regimen IS NULL OR treatment_regimen = '' THEN []::VARCHAR[]
+            ELSE string_split(treatment_regimen, ';') END AS treatment_regimen,
+       CASE WHEN isnan(baseline_risk_score) THEN NULL ELSE baseline_risk_score END
+           AS baseline_risk_score
+FROM patient_baseline
+WHERE {_NUMBER_OF.format(c='age')} IS NOT NULL
+"""
+
+NOTES_SQL = f"""
+SELECT note_id, patient_id, {_TIME_OF.format(c='timestamp')} AS timestamp, note_text,
+       timezone('UTC', entered_at) AS entered_at
+FROM clinical_notes
+WHERE patient_id IS NOT NULL AND patient_id <> '' AND note_text IS NOT NULL AND note_text <> ''
+  AND {_TIME_OF.format(c='timestamp')} IS NOT NULL
+"""
+
+EVENTS_SQL = f"""
+SELECT patient_id, {_TIME_OF.format(c='ae_timestamp')} AS ae_timestamp,
+       {_WHOLE_OF.format(c='ae_grade')} AS ae_grade, timezone('UTC', recorded_at) AS recorded_at
+FROM recorded_ae_events
+WHERE patient_id IS NOT NULL AND patient_id <> ''
+  AND {_TIME_OF.format(c='ae_timestamp')} IS NOT NULL
+  AND {_WHOLE_OF.format(c='ae_grade')} IS NOT NULL
+"""
+
+REJECTED_ROWS_SQL = f"""
+WITH failed AS (
+    SELECT 'patient_baseline' AS source_table,
+           CASE WHEN {_NUMBER_OF.format(c='age')} IS NULL THEN 'age' END AS rule
+    FROM patient_baseline
+    UNION ALL
+    SELECT 'clinical_notes',
+           CASE WHEN patient_id IS NULL OR patient_id = '' THEN 'patient_id'
+                WHEN note_text IS NULL OR note_text = '' THEN 'note_text'
+                WHEN {_TIME_OF.format(c='timestamp')} IS NULL THEN 'timestamp' END
+    FROM clinical_notes
+    UNION ALL
+    SELECT 'recorded_ae_events',
+           CASE WHEN patient_id IS NULL OR patient_id = '' THEN 'patient_id'
+                WHEN {_TIME_OF.format(c='ae_timestamp')} IS NULL THEN 'ae_timestamp'
+                WHEN {_WHOLE_OF.format(c='ae_grade')} IS NULL THEN 'ae_grade' END
+    FROM recorded_ae_events
+)
+SELECT source_table, rule, count(*) AS n_rows FROM failed WHERE rule IS NOT NULL
+GROUP BY source_table, rule
+"""
