@@ -16,6 +16,7 @@ from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
 from aewatch.operators import text
 from aewatch.session import ensure_utc
+from aewatch.plans.outputs import write_table
 from aewatch.sources import loaders
 from aewatch.sources.tables import EVENTS_TABLE, NOTES_TABLE, PATIENTS_TABLE, read_named
 
@@ -77,3 +78,9 @@ class Tables:
     @cached_property
     def window_features(self) -> DataFrame:
         return feat.note_window_features(self.labelled, self.mentions, self.cfg)
+
+    @cached_property
+    def features_table(self) -> DataFrame:
+        """The feature table written once and read back, for jobs that pass over it
+        several times (splits, folds, training)."""
+        return write_table(self.features, "features")

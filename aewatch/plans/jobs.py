@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import features as feat
-from aewatch.operators import metrics, reports, text
+from aewatch.operators import metrics, model, reports, splits, text
+from aewatch.plans import training
+from aewatch.plans.outputs import write_table
 from aewatch.plans.inputs import Tables
 from aewatch.sources import loaders
 
@@ -29,17 +31,17 @@ def _keyed(df: DataFrame, *cols: str) -> DataFrame:
 
 def run_load_patients(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Validated, typed patients table."""
-    return _t(spark, data_dir, cfg).patients
+    return write_table(_t(spark, data_dir, cfg).patients, "patients")
 
 
 def run_load_notes(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Valid notes with typed timestamps."""
-    return _t(spark, data_dir, cfg).notes
+    return write_table(_t(spark, data_dir, cfg).notes, "notes")
 
 
 def run_load_ae_events(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Valid recorded adverse events with typed time and grade."""
-    return _t(spark, data_dir, cfg).events
+    return write_table(_t(spark, data_dir, cfg).events, "ae_events")
 
 
 def run_rejected_row_counts(spark: SparkSession, data_dir: str,
@@ -63,7 +65,7 @@ def run_regimen_features(spark: SparkSession, data_dir: str, cfg: AEConfig = DEF
 
 def run_outcome_labels(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Every valid note labelled 1 when a severe event follows within the window."""
-    return _t(spark, data_dir, cfg).labelled
+    return write_table(_t(spark, data_dir, cfg).labelled, "labelled_notes")
 
 
 def run_baseline_join(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
@@ -108,8 +110,8 @@ def run_note_history(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT
 
 
 def run_feature_matrix(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
-    """The 26-column point-in-time feature table."""
-    return _t(spark, data_dir, cfg).features
+    """The 26-column point-in-time feature table (written to the output folder)."""
+    return _t(spark, data_dir, cfg).features_table
 
 
 def run_feature_matrix_compat(spark: SparkSession, data_dir: str,
@@ -159,7 +161,7 @@ def run_normalize_terms(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFA
 
 def run_extract_mentions(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Affirmed AE and drug mentions of every valid note."""
-    return _t(spark, data_dir, cfg).mentions
+    return write_table(_t(spark, data_dir, cfg).mentions, "mentions")
 
 
 def run_extraction_counts(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
@@ -300,3 +302,80 @@ def run_brier_score(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_
 def run_calibration_curve(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Calibration bins of the stand-in score."""
     return metrics.calibration_curve(_scored(spark, data_dir, cfg), cfg)
+
+
+# --- model ----------------------------------------------------------------
+
+SCORED_SCHEMA = ("note_id string, patient_id string, target int, probability double, "
+                 "predicted_class int")
+
+
+def run_trainable_check(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Whether the feature table can train a model."""
+    return splits.trainable_check(_t(spark, data_dir, cfg).features)
+
+
+def run_class_weight(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Negatives per positive over all feature rows."""
+    return splits.class_weight(_t(spark, data_dir, cfg).features)
+
+
+def _ids(df: DataFrame) -> DataFrame:
+    return df.select("note_id", "patient_id", F.col("target").cast("int"), "split")
+
+
+def run_stratified_split(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Seeded 80/20 row split keeping the class mix."""
+    return _ids(splits.stratified_split(_t(spark, data_dir, cfg).features_table, cfg))
+
+
+def run_patient_split(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Seeded 80/20 split by patient."""
+    return _ids(splits.patient_split(_t(spark, data_dir, cfg).features_table, cfg))
+
+
+def run_standardize(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Numeric feature columns z-scored with statistics of all feature rows."""
+    return model.standardize(_t(spark, data_dir, cfg).features_table, None, cfg)
+
+
+def run_group_folds(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Five patient-grouped folds over all feature rows."""
+    return splits.group_folds(_t(spark, data_dir, cfg).features_table, cfg)
+
+
+def run_random_search(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Grouped-fold average precision of the drawn settings on the train side."""
+    features = _t(spark, data_dir, cfg).features_table
+    split = write_table(splits.stratified_split(features, cfg), "feature_split")
+    train = split.where(F.col("split") == splits.TRAIN).drop("split")
+    prep = model.prepare(train, cfg)
+    folds = write_table(splits.group_folds(train, cfg), "group_folds")
+    return write_table(model.random_search(train, folds, cfg, prep), "random_search")
+
+
+def _training(spark: SparkSession, data_dir: str, cfg: AEConfig) -> training.TrainingRun:
+    return training.train(_t(spark, data_dir, cfg).features_table, cfg)
+
+
+def run_train_risk_model(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Scores of the hold-out notes by the tuned, saved model (empty when untrainable)."""
+    run = _training(spark, data_dir, cfg)
+    return run.scored if run.trained else spark.createDataFrame([], SCORED_SCHEMA)
+
+
+def run_score_notes(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """All feature rows scored by the saved model, loaded back from its path."""
+    run = _training(spark, data_dir, cfg)
+    if not run.trained:
+        return spark.createDataFrame([], SCORED_SCHEMA)
+    return model.score(model.load_model(run.model_path), _t(spark, data_dir, cfg).features_table)
+
+
+def run_evaluate_holdout(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Hold-out metrics of the trained model (saved as JSON alongside)."""
+    run = _training(spark, data_dir, cfg)
+    if not run.trained:
+        return training.evaluation(spark.createDataFrame([], SCORED_SCHEMA))
+    training.save_evaluation(run.scored, cfg)
+    return training.evaluation(run.scored)

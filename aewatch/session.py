@@ -24,7 +24,7 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
         return root
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/") + "/aewatch"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
