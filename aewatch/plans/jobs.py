@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import features as feat
-from aewatch.operators import metrics, model, reports, splits, text
-from aewatch.plans import training
+from aewatch.operators import explain, metrics, model, reports, splits, text
+from aewatch.plans import batch, training
 from aewatch.plans.outputs import write_table
 from aewatch.plans.inputs import Tables
 from aewatch.sources import loaders
@@ -379,3 +379,21 @@ def run_evaluate_holdout(spark: SparkSession, data_dir: str, cfg: AEConfig = DEF
         return training.evaluation(spark.createDataFrame([], SCORED_SCHEMA))
     training.save_evaluation(run.scored, cfg)
     return training.evaluation(run.scored)
+
+
+def run_shap_values(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Tree Shapley contributions of every model input for each hold-out note."""
+    run = _training(spark, data_dir, cfg)
+    if not run.trained:
+        return spark.createDataFrame([], explain.SHAP_SCHEMA)
+    return explain.shap_values(run.pipeline, run.model_path, run.test)
+
+
+def run_shap_summary(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """The model inputs with the largest mean absolute contribution."""
+    return explain.shap_summary(run_shap_values(spark, data_dir, cfg), cfg.top_shap)
+
+
+def run_risk_batch_run(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """The whole batch run over a data folder; one summary row."""
+    return batch.risk_batch_run(spark, data_dir, cfg)
