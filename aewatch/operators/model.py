@@ -168,6 +168,25 @@ def positive_probability(scored: DataFrame) -> DataFrame:
 
 # --- search -----------------------------------------------------------------
 
+# Training rows per cached partition. Tree learning runs several small jobs per
+# tree, so partitions are sized by data volume rather than by core count:
+# small training sets stay in one partition (one task per job) and large ones
+# spread over proportionally many.
+ROWS_PER_PARTITION = 500_000
+
+
+def _cached(df: DataFrame) -> DataFrame:
+    n = df.count()
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    # Hash partitioning and a sort on the row keys fix the row order, so seeded
+    # row sampling inside the trees gives the same model on every run.
+    keys = [c for c in ("patient_id", "note_id", LABEL) if c in df.columns]
+    out = (df.repartition(parts, *keys).sortWithinPartitions(*keys)
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    out.count()
+    return out
+
+
 def random_search(train: DataFrame, folds: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
                   prep: Prepared | None = None) -> DataFrame:
     """Mean held-out-fold average precision of each drawn setting; best flagged.
@@ -177,8 +196,7 @@ def random_search(train: DataFrame, folds: DataFrame, cfg: AEConfig = DEFAULT_CO
     its own fold; fits run ``cfg.search_parallelism`` at a time.
     """
     prep = prep or prepare(train, cfg)
-    data = (assemble(prep, train).join(folds, on="patient_id", how="inner")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    data = _cached(assemble(prep, train).join(folds, on="patient_id", how="inner"))
     settings = draw_settings(cfg)
     fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
 
@@ -217,7 +235,7 @@ def fit_model(train: DataFrame, setting: Setting, cfg: AEConfig = DEFAULT_CONFIG
               prep: Prepared | None = None) -> PipelineModel:
     """Refit one setting on all training rows; return the whole scoring pipeline."""
     prep = prep or prepare(train, cfg)
-    data = assemble(prep, train).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _cached(assemble(prep, train))
     try:
         gbt = setting.classifier(cfg, prep.max_bins).fit(data)
     finally:

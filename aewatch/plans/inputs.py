@@ -1,8 +1,13 @@
-"""Lazily derived tables of one data folder.
+"""Derived tables of one data folder.
 
 :class:`Tables` reads the three raw exports of a folder and derives the
-loaded, labelled, mention and feature tables on first use. Everything stays a
-lazy DataFrame plan; nothing is computed until a job acts on it.
+loaded, labelled, mention and feature tables on first use. The loaded tables
+and the mentions are written once to the shared output folder and read back:
+validation reads the note text and parses times with several formats, and
+extraction is the costliest step, so every later plan scans the clean, typed
+tables (column pruning then skips the text wherever it is not needed) instead
+of repeating that work in each branch. Labels and features stay lazy plans
+over those tables.
 """
 
 from __future__ import annotations
@@ -44,15 +49,15 @@ class Tables:
 
     @cached_property
     def patients(self) -> DataFrame:
-        return loaders.load_patients(self.raw_patients)
+        return write_table(loaders.load_patients(self.raw_patients), "patients")
 
     @cached_property
     def notes(self) -> DataFrame:
-        return loaders.load_notes(self.raw_notes)
+        return write_table(loaders.load_notes(self.raw_notes), "notes")
 
     @cached_property
     def events(self) -> DataFrame:
-        return loaders.load_ae_events(self.raw_events)
+        return write_table(loaders.load_ae_events(self.raw_events), "ae_events")
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -64,7 +69,7 @@ class Tables:
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return text.extract_mentions(self.notes, self.cfg)
+        return write_table(text.extract_mentions(self.notes, self.cfg), "mentions")
 
     @cached_property
     def features(self) -> DataFrame:

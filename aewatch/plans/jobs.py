@@ -31,17 +31,17 @@ def _keyed(df: DataFrame, *cols: str) -> DataFrame:
 
 def run_load_patients(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Validated, typed patients table."""
-    return write_table(_t(spark, data_dir, cfg).patients, "patients")
+    return _t(spark, data_dir, cfg).patients
 
 
 def run_load_notes(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Valid notes with typed timestamps."""
-    return write_table(_t(spark, data_dir, cfg).notes, "notes")
+    return _t(spark, data_dir, cfg).notes
 
 
 def run_load_ae_events(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Valid recorded adverse events with typed time and grade."""
-    return write_table(_t(spark, data_dir, cfg).events, "ae_events")
+    return _t(spark, data_dir, cfg).events
 
 
 def run_rejected_row_counts(spark: SparkSession, data_dir: str,
@@ -161,7 +161,7 @@ def run_normalize_terms(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFA
 
 def run_extract_mentions(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Affirmed AE and drug mentions of every valid note."""
-    return write_table(_t(spark, data_dir, cfg).mentions, "mentions")
+    return _t(spark, data_dir, cfg).mentions
 
 
 def run_extraction_counts(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
@@ -344,18 +344,21 @@ def run_group_folds(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_
     return splits.group_folds(_t(spark, data_dir, cfg).features_table, cfg)
 
 
-def run_random_search(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
-    """Grouped-fold average precision of the drawn settings on the train side."""
-    features = _t(spark, data_dir, cfg).features_table
-    split = write_table(splits.stratified_split(features, cfg), "feature_split")
-    train = split.where(F.col("split") == splits.TRAIN).drop("split")
-    prep = model.prepare(train, cfg)
-    folds = write_table(splits.group_folds(train, cfg), "group_folds")
-    return write_table(model.random_search(train, folds, cfg, prep), "random_search")
+SEARCH_SCHEMA = ("setting_no int, n_trees int, learning_rate double, max_leaves int, "
+                 "max_depth int, feature_share double, row_share double, l1_penalty double, "
+                 "l2_penalty double, mean_ap double, is_best boolean")
 
 
 def _training(spark: SparkSession, data_dir: str, cfg: AEConfig) -> training.TrainingRun:
-    return training.train(_t(spark, data_dir, cfg).features_table, cfg)
+    """The recorded training run of this folder and configuration, trained if absent."""
+    return training.train_once(_t(spark, data_dir, cfg).features_table, data_dir, cfg)
+
+
+def run_random_search(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Grouped-fold average precision of the drawn settings on the train side; the best
+    setting is refit and saved by the same run."""
+    run = _training(spark, data_dir, cfg)
+    return run.search if run.trained else spark.createDataFrame([], SEARCH_SCHEMA)
 
 
 def run_train_risk_model(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):

@@ -10,6 +10,8 @@ carries no scores, and later stages skip cleanly.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import metrics, model, reports, splits
-from aewatch.plans.outputs import write_json, write_scalars, write_table
+from aewatch.plans.outputs import output_path, write_json, write_scalars, write_table
 from aewatch.session import output_root
 
 
@@ -85,3 +87,68 @@ def save_evaluation(scored: DataFrame, cfg: AEConfig = DEFAULT_CONFIG) -> dict:
         out[name] = write_json(df, name)
     out["summary"] = summary
     return out
+
+
+# --- run registry -----------------------------------------------------------
+# A finished training run is recorded as one JSON line under ``runs/``: the data
+# folder, a fingerprint of the configuration and of the feature table, and the
+# paths of the saved model and of the written split, search and score tables.
+# Scoring, evaluation and explanation jobs load the latest matching run instead
+# of training again; a new input or configuration gets a new run.
+
+def fingerprint(cfg: AEConfig, n_rows: int) -> str:
+    return hashlib.sha1(f"{cfg!r}|{n_rows}".encode()).hexdigest()
+
+
+def record_run(spark, data_dir: str, key: str, run: TrainingRun, paths: dict) -> None:
+    entry = {"data_dir": data_dir, "key": key, "trained": run.trained, "reason": run.reason,
+             "model_path": run.model_path, **paths}
+    spark.createDataFrame([(json.dumps(entry),)], "value string").coalesce(1).write.mode(
+        "errorifexists").text(output_path(spark, "runs", "training_run"))
+
+
+def find_run(spark, data_dir: str, key: str) -> TrainingRun | None:
+    """The latest recorded run for this data folder and key, with its tables loaded."""
+    root = f"{output_root(spark).rstrip('/')}/runs"
+    try:
+        lines = spark.read.text(f"{root}/*/").collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    entries = [json.loads(r[0]) for r in lines]
+    entries = [e for e in entries if e.get("data_dir") == data_dir and e.get("key") == key]
+    if not entries:
+        return None
+    e = max(entries, key=lambda e: e.get("recorded", ""))
+    if not e["trained"]:
+        return TrainingRun(False, e.get("reason", ""))
+    read = spark.read.parquet
+    return TrainingRun(True, "", read(e["scored_path"]), read(e["test_path"]), e["model_path"],
+                       read(e["search_path"]), model.load_model(e["model_path"]))
+
+
+def train_once(features: DataFrame, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG) -> TrainingRun:
+    """Reuse the recorded run for this input and configuration, else train and record one."""
+    spark = features.sparkSession
+    key = fingerprint(cfg, features.count())
+    found = find_run(spark, data_dir, key)
+    if found is not None:
+        return found
+    run = train(features, cfg)
+    paths = {"recorded": _now()}
+    if run.trained:
+        paths.update(scored_path=_path_of(run.scored), test_path=_path_of(run.test),
+                     search_path=_path_of(run.search))
+    record_run(spark, data_dir, key, run, paths)
+    return run
+
+
+def _now() -> str:
+    import datetime as _dt
+    return _dt.datetime.now(_dt.timezone.utc).isoformat()
+
+
+def _path_of(df: DataFrame) -> str:
+    """Folder of a table read back by :func:`write_table`."""
+    return df.inputFiles()[0].rsplit("/", 1)[0]
