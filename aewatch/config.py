@@ -101,8 +101,10 @@ class AEConfig:
     high_grade: int = 4
     tracked_concept: str = "Nausea/Vomiting"
 
-    # Width of the time slices that split one patient's timeline across tasks.
+    # Widest time slice that splits one patient's timeline across tasks, and the
+    # rows one slice of the densest patient should hold (narrower slices then).
     slice_days: int = 28
+    slice_target_rows: int = 2_000_000
 
     # Model settings.
     seed: int = 42

@@ -14,7 +14,8 @@ Why not a plain sliding window partitioned by patient?
   number of rows inside the frame.
 
 Here the timeline is partitioned by ``(key, slice)`` with ``slice = us div
-slice_us``, so a hot patient spreads over many tasks. Inside a slice only
+slice_us``, so a hot patient spreads over many tasks; the width shrinks with
+the density of the hottest key (:func:`plan_slice_width`). Inside a slice only
 growing frames (``UNBOUNDED PRECEDING .. CURRENT ROW``) are used, which Spark
 evaluates incrementally. Totals of earlier slices come from a small per
 ``(key, slice)`` table (rows = keys x slices) through a running window over
@@ -41,17 +42,48 @@ def _agg(kind: str, col):
     raise ValueError(f"unknown measure kind {kind!r}")
 
 
+# Slices never get narrower than this, whatever the density of a key.
+MIN_SLICE_US = 3_600 * 1_000_000
+
+
+def plan_slice_width(frames: Sequence[DataFrame], keys: Sequence[str], max_slice_us: int,
+                     target_rows: int, time_col: str = "us") -> int:
+    """Slice width so that the densest key holds about ``target_rows`` per slice.
+
+    One aggregation over the keyed instants finds the key with the most rows
+    and its time span; the width is that span scaled to ``target_rows`` rows,
+    clipped to [1 hour, ``max_slice_us``]. A key holding a third of all rows
+    is then cut into proportionally many slices, each one task's work.
+    """
+    keyed = [f.select(*keys, F.col(time_col).cast("long").alias(time_col)) for f in frames]
+    union = keyed[0]
+    for f in keyed[1:]:
+        union = union.unionByName(f)
+    top = (union.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_lo"),
+                                    F.max(time_col).alias("_hi"))
+           .orderBy(F.col("_n").desc()).limit(1).collect())
+    if not top or top[0]["_n"] <= target_rows:
+        return max_slice_us
+    n, span = top[0]["_n"], top[0]["_hi"] - top[0]["_lo"] + 1
+    return int(max(MIN_SLICE_US, min(max_slice_us, span * target_rows // n)))
+
+
 def asof_totals(history: DataFrame, probes: DataFrame, keys: Sequence[str],
-                measures: Mapping[str, str], slice_us: int, time_col: str = "us") -> DataFrame:
+                measures: Mapping[str, str], slice_us: int, time_col: str = "us",
+                target_rows: int | None = None) -> DataFrame:
     """Totals of history measures up to each probe instant (inclusive).
 
     ``history`` holds ``keys``, ``time_col`` (long microseconds) and one column
     per measure. ``probes`` holds ``keys``, ``time_col`` and payload columns.
     Returns every probe row with its payload and, per measure, the ``sum``
     (0 when nothing precedes) or ``max`` (NULL when nothing precedes) over
-    history rows of the same key with ``time <= probe time``.
+    history rows of the same key with ``time <= probe time``. With
+    ``target_rows``, ``slice_us`` is an upper bound and the width comes from
+    :func:`plan_slice_width`.
     """
     keys = list(keys)
+    if target_rows:
+        slice_us = plan_slice_width([history, probes], keys, slice_us, target_rows, time_col)
     names = list(measures)
     payload = [c for c in probes.columns if c not in keys and c != time_col]
     slice_col = F.floor(F.col(time_col) / F.lit(slice_us)).cast("long")

@@ -178,7 +178,8 @@ def instant_features(notes: DataFrame, mentions: DataFrame, cfg: AEConfig = DEFA
         probes = p if probes is None else probes.unionByName(p)
     sums = _sum_measures(cfg)
     measures = {**{m: "sum" for m in sums}, **{m: "max" for m in _MAX_MEASURES}}
-    totals = asof_totals(history, probes, ["patient_id"], measures, cfg.slice_days * DAY_US)
+    totals = asof_totals(history, probes, ["patient_id"], measures, cfg.slice_days * DAY_US,
+                         target_rows=cfg.slice_target_rows)
 
     aggs = []
     for m in sums:

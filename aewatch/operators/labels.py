@@ -43,7 +43,8 @@ def instant_labels(notes: DataFrame, events: DataFrame,
         "patient_id", (F.col("us") + F.lit(window_us)).alias("us"),
         F.col("us").alias("owner_us"), F.lit("end").alias("probe")))
     totals = asof_totals(severe_event_history(events, cfg), probes, ["patient_id"],
-                         {"n_severe_events": "sum"}, cfg.slice_days * DAY_US)
+                         {"n_severe_events": "sum"}, cfg.slice_days * DAY_US,
+                         target_rows=cfg.slice_target_rows)
     signed = F.when(F.col("probe") == "end", F.col("n_severe_events")).otherwise(
         -F.col("n_severe_events"))
     return (totals.groupBy("patient_id", F.col("owner_us").alias("us"))

@@ -108,7 +108,8 @@ def patient_timeline(mentions: DataFrame, patient_ids: list[str] | None = None,
     inst = rows.select("patient_id", "us").distinct()
     totals = asof_totals(inst.withColumn("n", F.lit(1).cast("long")),
                          inst.withColumn("owner", F.col("us")), ["patient_id"],
-                         {"n": "sum"}, cfg.slice_days * DAY_US)
+                         {"n": "sum"}, cfg.slice_days * DAY_US,
+                         target_rows=cfg.slice_target_rows)
     ranks = totals.select("patient_id", F.col("owner").alias("us"),
                           F.col("n").cast("int").alias("visit_no"))
     return rows.join(ranks, on=["patient_id", "us"]).select(

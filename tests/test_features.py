@@ -146,3 +146,17 @@ def test_no_leak_from_later_notes(spark):
     b = part.toPandas()
     key = lambda df: sorted(map(tuple, df.astype(str).values.tolist()))
     assert key(a) == key(b)
+
+
+def test_narrow_slices_change_nothing(spark):
+    """Forcing many thin slices for the densest patient gives identical features."""
+    import dataclasses
+    from aewatch.config import DEFAULT_CONFIG as cfg
+    t = Tables(spark, data_dir("sf0.01"))
+    thin = dataclasses.replace(cfg, slice_target_rows=2)
+    a = feat.feature_matrix(t.labelled, t.mentions, t.patients, cfg).toPandas()
+    b = feat.feature_matrix(t.labelled, t.mentions, t.patients, thin).toPandas()
+    key = lambda df: sorted(map(tuple, df.astype(str).values.tolist()))
+    assert key(a) == key(b)
+    labels_thin = labels.outcome_labels(t.notes, t.events, thin).toPandas()
+    assert key(labels_thin) == key(t.labelled.toPandas())
