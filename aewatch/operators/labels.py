@@ -63,6 +63,33 @@ def outcome_labels(notes: DataFrame, events: DataFrame,
                     .alias("severe_ae_in_period")))
 
 
+def label_lead_time(labelled: DataFrame, events: DataFrame,
+                    cfg: AEConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For each note labelled 1: when the first severe event of its window happened.
+
+    Columns: note_id, patient_id, timestamp, first_severe_event_at, days_to_event
+    (floored days from the note to that event). The "first event after t" is an
+    as-of total on reversed time: with times negated, the latest severe event
+    strictly before ``-t`` is the earliest one strictly after ``t``.
+    """
+    severe = (events.where(F.col("ae_grade") >= cfg.severe_grade)
+              .select("patient_id", (-micros(F.col("ae_timestamp"))).alias("us"))
+              .distinct().withColumn("first_rev", F.col("us")))
+    positive = labelled.where(F.col("severe_ae_in_period") == 1)
+    inst = positive.select("patient_id", micros(F.col("timestamp")).alias("t_us")).distinct()
+    probes = inst.select("patient_id", (-F.col("t_us") - 1).alias("us"), "t_us")
+    first = asof_totals(severe, probes, ["patient_id"], {"first_rev": "max"},
+                        cfg.slice_days * DAY_US, target_rows=cfg.slice_target_rows)
+    first = first.select("patient_id", "t_us", (-F.col("first_rev")).alias("e_us"))
+    rows = positive.select("note_id", "patient_id", "timestamp",
+                           micros(F.col("timestamp")).alias("t_us"))
+    return rows.join(first, on=["patient_id", "t_us"], how="left").select(
+        "note_id", "patient_id", "timestamp",
+        F.timestamp_micros(F.col("e_us")).alias("first_severe_event_at"),
+        F.floor((F.col("e_us") - F.col("t_us")) / F.lit(DAY_US)).cast("long")
+        .alias("days_to_event"))
+
+
 # Reference statement of the outcome label in DuckDB SQL over the raw tables:
 # an EXISTS subquery per note, independent of the as-of totals above.
 OUTCOME_LABELS_SQL = f"""

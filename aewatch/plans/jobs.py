@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import features as feat
+from aewatch.operators import labels as lab
 from aewatch.operators import explain, metrics, model, reports, splits, text
 from aewatch.plans import batch, training
 from aewatch.plans.outputs import write_table
@@ -68,6 +69,12 @@ def run_outcome_labels(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAU
     return write_table(_t(spark, data_dir, cfg).labelled, "labelled_notes")
 
 
+def run_label_lead_time(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Days from each positive note to the first severe event that makes it positive."""
+    t = _t(spark, data_dir, cfg)
+    return lab.label_lead_time(t.labelled, t.events, cfg)
+
+
 def run_baseline_join(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Each labelled note with its patient's baseline columns."""
     t = _t(spark, data_dir, cfg)

@@ -160,3 +160,21 @@ def test_narrow_slices_change_nothing(spark):
     assert key(a) == key(b)
     labels_thin = labels.outcome_labels(t.notes, t.events, thin).toPandas()
     assert key(labels_thin) == key(t.labelled.toPandas())
+
+
+def test_label_lead_time_brute_force(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    got = labels.label_lead_time(t.labelled, t.events).toPandas()
+    lab_pd = t.labelled.where("severe_ae_in_period = 1").select(
+        "note_id", "patient_id", "timestamp").toPandas()
+    ev = t.events.where("ae_grade >= 3").toPandas()
+    day = pd.Timedelta(days=1)
+    want = []
+    for r in lab_pd.itertuples(index=False):
+        e = ev[(ev.patient_id == r.patient_id) & (ev.ae_timestamp > r.timestamp)]
+        first = e.ae_timestamp.min()
+        assert first <= r.timestamp + 30 * day
+        want.append((r.note_id, str(first), int((first - r.timestamp) // day)))
+    have = sorted((a, str(b), int(c)) for a, b, c in
+                  got[["note_id", "first_severe_event_at", "days_to_event"]].values.tolist())
+    assert have == sorted(want)
