@@ -116,6 +116,22 @@ def _covered(pieces: Column, start: Column, end: Column) -> Column:
     return F.regexp_replace(joined, LEADING_SPACE, "")
 
 
+def spread(notes: DataFrame) -> DataFrame:
+    """Notes over at least as many partitions as the cluster has cores.
+
+    Extraction is the most CPU-heavy step per row. An export stored as one
+    large row group is read by a single task, so such input is shuffled out
+    first; input that is already split (the normal case for large tables) is
+    left alone, so no shuffle is added at scale.
+    """
+    if notes.isStreaming:
+        return notes
+    target = notes.sparkSession.sparkContext.defaultParallelism
+    if notes.rdd.getNumPartitions() < target:
+        return notes.repartition(target)
+    return notes
+
+
 def annotate(notes: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
              user_spans: str | None = None) -> DataFrame:
     """Notes plus the per-note arrays every text operator reads.
@@ -128,7 +144,7 @@ def annotate(notes: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
     """
     text = F.col("note_text")
     base_cols = [c for c in notes.columns if c != user_spans]
-    with_tokens = notes.select(
+    with_tokens = spread(notes).select(
         "*",
         F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0).alias("tokens"),
         F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0).alias("pieces"),
