@@ -108,13 +108,10 @@ def asof_totals(history: DataFrame, probes: DataFrame, keys: Sequence[str],
         *[_agg(measures[m], F.col(m)).over(w).alias(m) for m in names],
     ).where(F.col(_PROBE).isNotNull())
 
-    # Totals of all earlier slices of the same key (small table).
-    per_slice = (hist.withColumn(_SLICE, slice_col).groupBy(*keys, _SLICE)
-                 .agg(*[_agg(measures[m], F.col(m)).alias(m) for m in names]))
-    probe_slices = prob.select(*keys, slice_col.alias(_SLICE)).distinct()
-    slices = (per_slice.unionByName(probe_slices.select(
-        *keys, _SLICE, *[F.lit(None).cast(history.schema[m].dataType).alias(m) for m in names]))
-        .groupBy(*keys, _SLICE).agg(*[_agg(measures[m], F.col(m)).alias(m) for m in names]))
+    # Totals of all earlier slices of the same key (one row per key and slice;
+    # probe rows carry NULL measures, so slices holding only probes appear too).
+    slices = (timeline.groupBy(*keys, _SLICE)
+              .agg(*[_agg(measures[m], F.col(m)).alias(m) for m in names]))
     ws = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select(
         *keys, _SLICE,

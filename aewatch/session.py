@@ -19,12 +19,13 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for written tables, models and metrics.
 
     Taken from ``spark.aewatch.outputDir`` when set, else a sub-folder of the
-    cluster's ``spark.checkpoint.dir``, else of the SQL warehouse folder.
+    cluster's ``spark.checkpoint.dir``, else of the SQL warehouse folder. It
+    depends on settings only, so it stays the same for the whole session.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
         return root
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    ckpt = spark.conf.get("spark.checkpoint.dir", None)
     if ckpt:
         return ckpt.rstrip("/") + "/aewatch"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
