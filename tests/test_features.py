@@ -178,3 +178,15 @@ def test_label_lead_time_brute_force(spark):
     have = sorted((a, str(b), int(c)) for a, b, c in
                   got[["note_id", "first_severe_event_at", "days_to_event"]].values.tolist())
     assert have == sorted(want)
+
+
+def test_note_history_counts_match_windows(spark):
+    from pyspark.sql import functions as F
+    t = Tables(spark, data_dir("odd"))
+    pairs = feat.note_history(t.labelled, t.mentions).groupBy("note_id").agg(
+        F.count(F.lit(1)).alias("n_lw"), F.count_if("in_recent").alias("n_rw"))
+    want = t.features.groupBy("note_id").agg(F.sum("n_ae_mentions_lw").alias("n_lw"),
+                                             F.sum("n_ae_mentions_rw").alias("n_rw"))
+    got = {r[0]: (r[1], r[2]) for r in pairs.collect()}
+    for r in want.collect():
+        assert got.get(r[0], (0, 0)) == (r[1], r[2]), r[0]
