@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from aewatch.config import DAY_US, DEFAULT_CONFIG, AEConfig
 from aewatch.functions.columns import floored_days, micros, risk_proxy
 from aewatch.operators.asof import asof_totals
+from aewatch.operators.labels import OUTCOME_LABELS_SQL
 from aewatch.sources.loaders import NOTES_SQL, PATIENTS_SQL
 
 BASELINE_COLUMNS = ("age", "baseline_risk_score", "cancer_type", "n_drugs_regimen")
@@ -384,3 +385,30 @@ SELECT note_id, patient_id,
            AS days_since_last_note
 FROM ordered
 """
+
+BASELINE_ONLY_FEATURES_SQL = f"""
+WITH ordered AS (
+    SELECT *, lag(timestamp) OVER (PARTITION BY patient_id ORDER BY timestamp, note_id) AS prev
+    FROM ({OUTCOME_LABELS_SQL})
+)
+SELECT o.note_id, o.patient_id, o.severe_ae_in_period AS target, p.age,
+       coalesce(p.baseline_risk_score, 0.0) AS baseline_risk_score,
+       coalesce(p.cancer_type, 'Unknown') AS cancer_type,
+       len(p.treatment_regimen)::INTEGER AS n_drugs_regimen,
+       list_contains(p.treatment_regimen, 'Cisplatin')::INTEGER AS has_Cisplatin,
+       list_contains(p.treatment_regimen, 'Paclitaxel')::INTEGER AS has_Paclitaxel,
+       list_contains(p.treatment_regimen, 'Pembrolizumab')::INTEGER AS has_Pembrolizumab,
+       list_contains(p.treatment_regimen, 'Letrozole')::INTEGER AS has_Letrozole,
+       list_contains(p.treatment_regimen, 'Trastuzumab')::INTEGER AS has_Trastuzumab,
+       list_contains(p.treatment_regimen, 'Oxaliplatin')::INTEGER AS has_Oxaliplatin,
+       0::BIGINT AS n_ae_mentions_lw, 0::BIGINT AS n_severe_ae_lw, 0 AS max_severity_lw,
+       0::BIGINT AS n_ae_mentions_rw, 0::BIGINT AS n_severe_ae_rw, 0 AS max_severity_rw,
+       0.0::DOUBLE AS ratio_severe_ae_rw,
+       CASE WHEN o.prev IS NULL THEN -1
+            ELSE floor((epoch_us(o.timestamp) - epoch_us(o.prev)) / 86400000000.0)::BIGINT END
+           AS days_since_last_note,
+       -1::BIGINT AS days_since_last_ae, -1::BIGINT AS days_since_last_severe_ae,
+       0 AS severity_increased_recently, 0::BIGINT AS count_NauseaVomiting_rw,
+       0::BIGINT AS count_grade4plus_ae_lw
+FROM ordered o JOIN ({PATIENTS_SQL}) p ON p.patient_id = o.patient_id
+"""

@@ -103,3 +103,15 @@ SELECT n.note_id, n.patient_id, n.timestamp, n.note_text,
        ) THEN 1 ELSE 0 END AS severe_ae_in_period
 FROM notes n
 """
+
+LABEL_LEAD_TIME_SQL = f"""
+WITH notes AS (SELECT *, row_number() OVER () AS rid FROM ({NOTES_SQL})),
+     events AS ({EVENTS_SQL})
+SELECT n.note_id, n.patient_id, n.timestamp, min(e.ae_timestamp) AS first_severe_event_at,
+       floor((epoch_us(min(e.ae_timestamp)) - epoch_us(n.timestamp)) / 86400000000.0)::BIGINT
+           AS days_to_event
+FROM notes n
+JOIN events e ON e.patient_id = n.patient_id AND e.ae_grade >= 3
+             AND e.ae_timestamp > n.timestamp AND e.ae_timestamp <= n.timestamp + INTERVAL 30 DAY
+GROUP BY n.rid, n.note_id, n.patient_id, n.timestamp
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aewatch.config import DAY_US, DEFAULT_CONFIG, AEConfig
 from aewatch.functions.columns import micros
 from aewatch.operators.asof import asof_totals
+from aewatch.operators.labels import OUTCOME_LABELS_SQL
 from aewatch.operators.text import graded_mentions
 
 
@@ -153,3 +154,14 @@ def class_balance(datasets: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     counts = reduce(DataFrame.unionByName, parts)
     total = F.sum("n").over(Window.partitionBy("dataset"))
     return counts.withColumn("share", (F.col("n") / total).cast("double"))
+
+
+# Reference statement in DuckDB SQL over the raw tables: feature rows are the
+# labelled notes with target = label, so both datasets share the label counts.
+CLASS_BALANCE_SQL = f"""
+WITH counts AS (
+    SELECT severe_ae_in_period AS target, count(*) AS n FROM ({OUTCOME_LABELS_SQL}) GROUP BY 1
+)
+SELECT d.dataset, c.target, c.n, c.n / sum(c.n) OVER (PARTITION BY d.dataset) AS share
+FROM counts c, (VALUES ('labelled_notes'), ('features')) AS d(dataset)
+"""

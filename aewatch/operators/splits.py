@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aewatch.config import DEFAULT_CONFIG, AEConfig
+from aewatch.operators.labels import OUTCOME_LABELS_SQL
 from aewatch.operators.ranks import global_index
 
 TRAIN, TEST = "train", "test"
@@ -112,3 +113,24 @@ def group_folds(train: DataFrame, cfg: AEConfig = DEFAULT_CONFIG, key: str = "pa
     r = F.col("_idx") % (2 * k)
     fold = F.when(r < k, r).otherwise(2 * k - 1 - r)
     return ranked.select(key, fold.cast("int").alias("fold"))
+
+
+# Reference statements in DuckDB SQL over the raw tables. The feature table has
+# one row per labelled note with target = the label, so both follow from the
+# labels alone.
+TRAINABLE_CHECK_SQL = f"""
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE severe_ae_in_period = 1) AS n_positive,
+       count(DISTINCT severe_ae_in_period)::INTEGER AS n_classes,
+       count(*) > 0 AND count(DISTINCT severe_ae_in_period) >= 2 AS trainable
+FROM ({OUTCOME_LABELS_SQL})
+"""
+
+CLASS_WEIGHT_SQL = f"""
+SELECT count(*) FILTER (WHERE severe_ae_in_period = 0) AS n_negative,
+       count(*) FILTER (WHERE severe_ae_in_period = 1) AS n_positive,
+       CASE WHEN count(*) FILTER (WHERE severe_ae_in_period = 1) > 0
+            THEN (count(*) FILTER (WHERE severe_ae_in_period = 0))::DOUBLE
+                 / count(*) FILTER (WHERE severe_ae_in_period = 1)
+            ELSE 1.0 END AS positive_weight
+FROM ({OUTCOME_LABELS_SQL})
+"""
