@@ -24,6 +24,7 @@ PATIENT_SCHEMA = ("patient_id string, age double, cancer_type string, "
 
 
 def _golden(spark):
+    # A made-up patient with notes at midnight on days 0, 14, 90 and 91.
     days = [0, 14, 90, 91]
     labelled = spark.createDataFrame(
         [(f"n{d}", "p1", D0 + dt.timedelta(days=d), "x", 0) for d in days], LABELLED_SCHEMA)
@@ -190,3 +191,12 @@ def test_note_history_counts_match_windows(spark):
     got = {r[0]: (r[1], r[2]) for r in pairs.collect()}
     for r in want.collect():
         assert got.get(r[0], (0, 0)) == (r[1], r[2]), r[0]
+
+
+def test_features_do_not_depend_on_partitioning(spark):
+    t = Tables(spark, data_dir("odd"))
+    a = t.features.toPandas()
+    b = feat.feature_matrix(t.labelled.repartition(7, "note_id"), t.mentions.repartition(3),
+                            t.patients.repartition(2)).toPandas()
+    key = lambda df: sorted(map(tuple, df.astype(str).values.tolist()))
+    assert key(a) == key(b)

@@ -11,6 +11,7 @@ from aewatch.operators import text
 
 T0 = dt.datetime(2024, 1, 1)
 
+# Made-up note texts for the test:
 # (note text, expected affirmed mentions as sorted (entity_text, grade) pairs)
 GOLDEN = [
     ("Severe nausea", [("Nausea/Vomiting", 3)]),
