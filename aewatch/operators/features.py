@@ -260,7 +260,7 @@ def note_window_features(labelled: DataFrame, mentions: DataFrame,
     return joined.withColumn("days_since_last_note", gap).drop("prev_note_us")
 
 
-def _fill(df: DataFrame, cfg: AEConfig) -> DataFrame:
+def _fill(df: DataFrame, cfg: AEConfig, extra: tuple[str, ...] = ()) -> DataFrame:
     types = {
         "n_ae_mentions_lw": "long", "n_severe_ae_lw": "long", "max_severity_lw": "int",
         "n_ae_mentions_rw": "long", "n_severe_ae_rw": "long", "max_severity_rw": "int",
@@ -277,15 +277,39 @@ def _fill(df: DataFrame, cfg: AEConfig) -> DataFrame:
             cols.append(F.coalesce(F.col(c), default).cast(types[c]).alias(c))
         else:
             cols.append(F.col(c))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def feature_matrix(labelled: DataFrame, mentions: DataFrame, patients: DataFrame,
-                   cfg: AEConfig = DEFAULT_CONFIG, compat: bool = False) -> DataFrame:
-    """The 26-column point-in-time feature row of every labelled note."""
+                   cfg: AEConfig = DEFAULT_CONFIG, compat: bool = False,
+                   keep_timestamp: bool = False) -> DataFrame:
+    """The 26-column point-in-time feature row of every labelled note.
+
+    With ``keep_timestamp`` the note's timestamp follows as a 27th column.
+    """
     win = note_window_features(labelled, mentions, cfg, compat)
     joined = win.join(_baseline_values(patients, cfg), on="patient_id", how="left")
-    return _fill(joined.select(*win.columns, *_baseline_defaults(cfg)), cfg)
+    extra = ("timestamp",) if keep_timestamp else ()
+    return _fill(joined.select(*win.columns, *_baseline_defaults(cfg)), cfg, extra)
+
+
+def feature_drift(timed_features: DataFrame, cfg: AEConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per calendar month of the note and numeric feature: rows, mean and non-zero share.
+
+    Input: :func:`feature_matrix` with ``keep_timestamp``. The table is unpivoted
+    to (month, feature, value) and aggregated with partial aggregation, so a
+    month or patient holding many notes costs no single task more than its
+    share of the input.
+    """
+    numeric = [c for c in model_input_columns(cfg) if c != "cancer_type"]
+    long = timed_features.select(
+        F.date_trunc("month", F.col("timestamp")).cast("date").alias("month"),
+        *[F.col(c).cast("double").alias(c) for c in numeric],
+    ).unpivot(["month"], numeric, "feature", "value")
+    return long.groupBy("month", "feature").agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.avg("value").cast("double").alias("mean_value"),
+        F.avg((F.col("value") != 0).cast("double")).alias("share_nonzero"))
 
 
 def baseline_only_features(labelled: DataFrame, patients: DataFrame,

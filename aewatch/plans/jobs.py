@@ -127,6 +127,13 @@ def run_feature_matrix_compat(spark: SparkSession, data_dir: str,
     return _t(spark, data_dir, cfg).features_compat
 
 
+def run_feature_drift(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Monthly mean and non-zero share of every numeric model input."""
+    t = _t(spark, data_dir, cfg)
+    timed = feat.feature_matrix(t.labelled, t.mentions, t.patients, cfg, keep_timestamp=True)
+    return feat.feature_drift(timed, cfg)
+
+
 def run_baseline_only_features(spark: SparkSession, data_dir: str,
                                cfg: AEConfig = DEFAULT_CONFIG):
     """Feature rows of known patients without text features."""

@@ -200,3 +200,20 @@ def test_features_do_not_depend_on_partitioning(spark):
                             t.patients.repartition(2)).toPandas()
     key = lambda df: sorted(map(tuple, df.astype(str).values.tolist()))
     assert key(a) == key(b)
+
+
+def test_feature_drift_brute_force(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    timed = feat.feature_matrix(t.labelled, t.mentions, t.patients, keep_timestamp=True)
+    got = feat.feature_drift(timed).toPandas()
+    pdf = timed.toPandas()
+    pdf["month"] = pdf["timestamp"].dt.to_period("M").dt.to_timestamp().dt.date
+    for name in ("age", "n_ae_mentions_lw", "days_since_last_note"):
+        g = pdf.groupby("month")[name]
+        want = {m: (len(v), float(v.mean()), float((v != 0).mean())) for m, v in g}
+        rows = got[got.feature == name]
+        assert len(rows) == len(want)
+        for r in rows.itertuples(index=False):
+            n, mean, share = want[r.month]
+            assert r.n_rows == n
+            assert abs(r.mean_value - mean) < 1e-9 and abs(r.share_nonzero - share) < 1e-12
