@@ -90,6 +90,49 @@ def label_lead_time(labelled: DataFrame, events: DataFrame,
         .alias("days_to_event"))
 
 
+def event_mention_concordance(mentions: DataFrame, events: DataFrame, days: int = 7,
+                              cfg: AEConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How often severe AE mentions and recorded severe events confirm each other.
+
+    A severe mention (AE, grade >= the severe grade) is confirmed when its
+    patient has a recorded severe event within ``days`` days of the note, on
+    either side; a recorded severe event is confirmed when a severe mention of
+    its patient lies within ``days`` days of it. Each side asks as-of totals of
+    the other side at ``t + days`` (inclusive) and just before ``t - days``, so
+    the check needs no pairing of rows. One row per direction: n_items,
+    n_confirmed, share_confirmed.
+    """
+    window_us = days * DAY_US
+    sev_m = (mentions.where((F.col("entity_type") == "AE")
+                            & (F.col("severity_grade") >= cfg.severe_grade))
+             .select("patient_id", micros(F.col("timestamp")).alias("us")))
+    sev_e = (events.where(F.col("ae_grade") >= cfg.severe_grade)
+             .select("patient_id", micros(F.col("ae_timestamp")).alias("us")))
+
+    def confirmed(items: DataFrame, other: DataFrame, direction: str) -> DataFrame:
+        hist = other.groupBy("patient_id", "us").agg(F.count(F.lit(1)).alias("n"))
+        inst = items.groupBy("patient_id", "us").agg(F.count(F.lit(1)).alias("n_items"))
+        probes = inst.select("patient_id", (F.col("us") + window_us).alias("us"),
+                             F.col("us").alias("owner"), F.lit(1).alias("sign")).unionByName(
+            inst.select("patient_id", (F.col("us") - window_us - 1).alias("us"),
+                        F.col("us").alias("owner"), F.lit(-1).alias("sign")))
+        totals = asof_totals(hist, probes, ["patient_id"], {"n": "sum"}, cfg.slice_days * DAY_US,
+                             target_rows=cfg.slice_target_rows)
+        hits = (totals.groupBy("patient_id", F.col("owner").alias("us"))
+                .agg(F.sum(F.col("n") * F.col("sign")).alias("_hits")))
+        per = inst.join(hits, on=["patient_id", "us"], how="left")
+        return per.agg(
+            F.lit(direction).alias("direction"),
+            F.coalesce(F.sum("n_items"), F.lit(0)).cast("long").alias("n_items"),
+            F.coalesce(F.sum(F.when(F.col("_hits") > 0, F.col("n_items"))), F.lit(0))
+            .cast("long").alias("n_confirmed"))
+
+    both = confirmed(sev_m, sev_e, "mention_to_event").unionByName(
+        confirmed(sev_e, sev_m, "event_to_mention"))
+    return both.withColumn("share_confirmed", F.when(
+        F.col("n_items") > 0, F.col("n_confirmed") / F.col("n_items")).cast("double"))
+
+
 # Reference statement of the outcome label in DuckDB SQL over the raw tables:
 # an EXISTS subquery per note, independent of the as-of totals above.
 OUTCOME_LABELS_SQL = f"""

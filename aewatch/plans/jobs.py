@@ -75,6 +75,13 @@ def run_label_lead_time(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFA
     return lab.label_lead_time(t.labelled, t.events, cfg)
 
 
+def run_event_mention_concordance(spark: SparkSession, data_dir: str,
+                                  cfg: AEConfig = DEFAULT_CONFIG):
+    """Share of severe mentions with a recorded severe event within 7 days, and vice versa."""
+    t = _t(spark, data_dir, cfg)
+    return lab.event_mention_concordance(t.mentions, t.events, 7, cfg)
+
+
 def run_baseline_join(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Each labelled note with its patient's baseline columns."""
     t = _t(spark, data_dir, cfg)

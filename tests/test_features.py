@@ -217,3 +217,24 @@ def test_feature_drift_brute_force(spark):
             n, mean, share = want[r.month]
             assert r.n_rows == n
             assert abs(r.mean_value - mean) < 1e-9 and abs(r.share_nonzero - share) < 1e-12
+
+
+def test_event_mention_concordance_brute_force(spark):
+    t = Tables(spark, data_dir("odd"))
+    got = {r["direction"]: (r["n_items"], r["n_confirmed"])
+           for r in labels.event_mention_concordance(t.mentions, t.events, 7).collect()}
+    men = t.mentions.where("entity_type = 'AE' AND severity_grade >= 3").select(
+        "patient_id", "timestamp").toPandas()
+    ev = t.events.where("ae_grade >= 3").select("patient_id", "ae_timestamp").toPandas()
+    week = pd.Timedelta(days=7)
+
+    def count(items, col, other, ocol):
+        hit = 0
+        for r in items.itertuples(index=False):
+            o = other[other.patient_id == r.patient_id][ocol]
+            when = getattr(r, col)
+            hit += int(((o >= when - week) & (o <= when + week)).any())
+        return len(items), hit
+
+    assert got["mention_to_event"] == count(men, "timestamp", ev, "ae_timestamp")
+    assert got["event_to_mention"] == count(ev, "ae_timestamp", men, "timestamp")
