@@ -312,13 +312,26 @@ def feature_drift(timed_features: DataFrame, cfg: AEConfig = DEFAULT_CONFIG) ->
         F.avg((F.col("value") != 0).cast("double")).alias("share_nonzero"))
 
 
+def _no_mentions(spark) -> DataFrame:
+    return spark.createDataFrame(
+        [], "patient_id string, timestamp timestamp, entity_type string, entity_text string, "
+            "severity_grade int")
+
+
+def note_gaps(labelled: DataFrame, cfg: AEConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(note_id, patient_id, days_since_last_note) of every labelled note row.
+
+    The same plan as the feature matrix's gap column, without the text history,
+    so no extraction runs for it.
+    """
+    win = note_window_features(labelled, _no_mentions(labelled.sparkSession), cfg)
+    return win.select("note_id", "patient_id", "days_since_last_note")
+
+
 def baseline_only_features(labelled: DataFrame, patients: DataFrame,
                            cfg: AEConfig = DEFAULT_CONFIG) -> DataFrame:
     """Feature rows of notes of known patients without text features."""
-    empty = labelled.sparkSession.createDataFrame(
-        [], "patient_id string, timestamp timestamp, entity_type string, entity_text string, "
-            "severity_grade int")
-    win = note_window_features(labelled, empty, cfg)
+    win = note_window_features(labelled, _no_mentions(labelled.sparkSession), cfg)
     joined = win.join(_baseline_values(patients, cfg), on="patient_id", how="inner")
     zero_cols = {"days_since_last_ae": -1, "days_since_last_severe_ae": -1}
     base = joined.select(*win.columns, *_baseline_defaults(cfg))

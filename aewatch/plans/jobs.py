@@ -94,7 +94,6 @@ def _window_job(*cols: str):
     return job
 
 
-run_days_since_last_note = _window_job("days_since_last_note")
 run_days_since_last_ae = _window_job("days_since_last_ae")
 run_days_since_last_severe_ae = _window_job("days_since_last_severe_ae")
 run_lookback_aggregates = _window_job("n_ae_mentions_lw", "n_severe_ae_lw", "max_severity_lw")
@@ -104,7 +103,6 @@ run_severity_trend = _window_job("severity_increased_recently")
 run_concept_count = _window_job(feat.concept_count_name(DEFAULT_CONFIG.tracked_concept))
 run_high_grade_count = _window_job(feat.high_grade_name(DEFAULT_CONFIG))
 for _job, _doc in (
-    (run_days_since_last_note, "Days since the patient's previous note."),
     (run_days_since_last_ae, "Days since the patient's last AE mention before each note."),
     (run_days_since_last_severe_ae, "Days since the last severe AE mention before each note."),
     (run_lookback_aggregates, "AE mention counts and top grade over the look-back window."),
@@ -117,6 +115,12 @@ for _job, _doc in (
     _job.__doc__ = _doc
 
 
+def run_days_since_last_note(spark: SparkSession, data_dir: str,
+                             cfg: AEConfig = DEFAULT_CONFIG):
+    """Days since the patient's previous note."""
+    return feat.note_gaps(_t(spark, data_dir, cfg).labelled, cfg)
+
+
 def run_note_history(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Each note paired with the earlier AE mentions of its patient in the look-back."""
     t = _t(spark, data_dir, cfg)
