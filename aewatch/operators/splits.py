@@ -1,9 +1,11 @@
 """Training-set checks, class weights, seeded splits and grouped folds.
 
-Every split is decided by a hash of the seed and the row (or patient) content,
-ranked exactly with :func:`aewatch.operators.ranks.global_index`, so the same
-seed and data give the same split on any cluster and partitioning. Only a few
-counts per class come back to the driver; rows never do.
+Every split is decided by a hash of the seed and the row (or patient) content:
+the test side takes exactly the quota of rows with the smallest hashes, found
+with one counting pass over hash ranges and an exact rank inside a single
+boundary range (no sort of the whole table), so the same seed and data give the
+same split on any cluster and partitioning. Only a few counts per class and
+range come back to the driver; rows never do.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aewatch.config import DEFAULT_CONFIG, AEConfig
@@ -58,6 +60,56 @@ def _quotas(counts: dict, share: Fraction) -> dict:
     return base
 
 
+_BUCKET_BITS = 16
+
+
+def _lowest_by_hash(df: DataFrame, hash_col: str, groups: list[str], quotas: dict,
+                    ties: list[str]) -> DataFrame:
+    """``df`` plus ``_pick``: true for the ``quotas[g]`` rows of each group with the
+    smallest (hash, ties), exactly, without sorting the table.
+
+    The top bits of the hash cut each group into 2^16 hash ranges. One
+    aggregation counts rows per (group, range); a running sum over those counts
+    (a table of at most groups x 2^16 rows) finds the range where each group's
+    quota is reached. Rows below it are picked, rows above it are not, and only
+    the rows of that one boundary range per group are ranked exactly.
+    """
+    bucket = F.shiftright(F.col(hash_col), 64 - _BUCKET_BITS) + F.lit(1 << (_BUCKET_BITS - 1))
+    tagged = df.withColumn("_bkt", bucket)
+    counts = tagged.groupBy(*groups, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    running = counts.withColumn("_before", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*groups).orderBy("_bkt")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    quota = F.lit(0)
+    for key, q in quotas.items():
+        hit = F.lit(True)
+        for g, v in zip(groups, key if isinstance(key, tuple) else (key,)):
+            hit = hit & (F.col(g).isNull() if v is None else (F.col(g) == F.lit(v)))
+        quota = F.when(hit, F.lit(q)).otherwise(quota)
+    bounds = (running.withColumn("_quota", quota)
+              .where((F.col("_before") < F.col("_quota"))
+                     & (F.col("_before") + F.col("_n") >= F.col("_quota")))
+              .select(*groups, F.col("_bkt").alias("_edge"), "_before", "_quota"))
+    edges = {tuple(r[g] for g in groups): (r["_edge"], r["_before"], r["_quota"])
+             for r in bounds.collect()}
+    edge = F.lit(-1).cast("long")
+    need = F.lit(0).cast("long")
+    for key, (b, before, q) in edges.items():
+        hit = F.lit(True)
+        for g, v in zip(groups, key):
+            hit = hit & (F.col(g).isNull() if v is None else (F.col(g) == F.lit(v)))
+        edge = F.when(hit, F.lit(b)).otherwise(edge)
+        need = F.when(hit, F.lit(q - before)).otherwise(need)
+    tagged = tagged.withColumn("_edge", edge).withColumn("_need", need)
+    at_edge = F.col("_bkt") == F.col("_edge")
+    rank = F.row_number().over(Window.partitionBy(*groups, "_bkt")
+                               .orderBy(F.col(hash_col), *[F.col(c) for c in ties]))
+    # Only boundary-range rows need the rank; others are decided by their range.
+    edge_rows = tagged.where(at_edge).withColumn("_pick", rank <= F.col("_need"))
+    rest = tagged.where(~at_edge).withColumn("_pick", F.col("_bkt") < F.col("_edge"))
+    return edge_rows.unionByName(rest).drop("_bkt", "_edge", "_need")
+
+
 def stratified_split(features: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
                      label: str = "target") -> DataFrame:
     """Every row with ``split`` 'train' or 'test', an exact seeded share per class."""
@@ -65,34 +117,22 @@ def stratified_split(features: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
     counts = {r[0]: r[1] for r in features.groupBy(label).count().collect()}
     quotas = _quotas(counts, share)
     hashed = features.withColumn("_h", _row_hash(features, cfg.seed))
-    ties = [F.col(c) for c in ("note_id", "patient_id") if c in features.columns]
-    ranked = global_index(hashed, [F.col(label), F.col("_h"), *ties], name="_idx")
-    # Offset of each class in the (label, hash) order: classes are few.
-    offset, starts = 0, {}
-    for k in sorted(counts, key=lambda v: (v is None, v)):
-        starts[k] = offset
-        offset += counts[k]
-    start = F.lit(0)
-    quota = F.lit(0)
-    for k in counts:
-        hit = F.col(label).isNull() if k is None else (F.col(label) == F.lit(k))
-        start = F.when(hit, F.lit(starts[k])).otherwise(start)
-        quota = F.when(hit, F.lit(quotas[k])).otherwise(quota)
-    in_test = (F.col("_idx") - start) < quota
-    return ranked.withColumn("split", F.when(in_test, TEST).otherwise(TRAIN)).drop("_h", "_idx")
+    ties = [c for c in ("note_id", "patient_id") if c in features.columns]
+    picked = _lowest_by_hash(hashed, "_h", [label], quotas, ties)
+    return picked.withColumn("split", F.when(F.col("_pick"), TEST).otherwise(TRAIN)) \
+        .drop("_h", "_pick")
 
 
 def patient_split(features: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
                   key: str = "patient_id") -> DataFrame:
     """Every row with ``split``; whole patients go to one side, a seeded share to test."""
     share = Fraction(str(cfg.test_share))
-    patients = features.select(key).distinct()
-    ranked = global_index(patients.withColumn("_h", F.xxhash64(F.lit(cfg.seed), F.col(key))),
-                          [F.col("_h"), F.col(key)], name="_idx")
+    patients = features.select(key).distinct().withColumn("_all", F.lit(1))
     n = patients.count()
     n_test = math.floor(share * n + Fraction(1, 2))
-    sides = ranked.select(key, F.when(F.col("_idx") < n_test, TEST).otherwise(TRAIN)
-                          .alias("split"))
+    hashed = patients.withColumn("_h", F.xxhash64(F.lit(cfg.seed), F.col(key)))
+    picked = _lowest_by_hash(hashed, "_h", ["_all"], {1: n_test}, [key])
+    sides = picked.select(key, F.when(F.col("_pick"), TEST).otherwise(TRAIN).alias("split"))
     return features.join(sides, on=key, how="left")
 
 
