@@ -238,3 +238,28 @@ def test_event_mention_concordance_brute_force(spark):
 
     assert got["mention_to_event"] == count(men, "timestamp", ev, "ae_timestamp")
     assert got["event_to_mention"] == count(ev, "ae_timestamp", men, "timestamp")
+
+
+def test_compat_columns_brute_force(spark):
+    t = Tables(spark, data_dir("odd"))
+    lab = t.labelled.select("note_id", "patient_id", "timestamp").toPandas()
+    men = t.mentions.select("patient_id", "timestamp", "entity_type", "severity_grade").toPandas()
+    day = pd.Timedelta(days=1)
+    want = []
+    for r in lab.itertuples(index=False):
+        g = men[men.patient_id == r.patient_id]
+        ae = g[g.entity_type == "AE"]
+        sev = ae[ae.severity_grade >= 3]
+
+        def since(f):
+            if f.empty or not (f.timestamp.max() < r.timestamp):
+                return -1
+            return int((r.timestamp - f.timestamp.max()) // day)
+
+        rw_any = ((g.timestamp >= r.timestamp - 14 * day) & (g.timestamp < r.timestamp)).any()
+        lw = ae[(ae.timestamp >= r.timestamp - 90 * day) & (ae.timestamp < r.timestamp)]
+        high = int((lw.severity_grade >= 4).sum()) if rw_any else 0
+        want.append((r.note_id, since(ae), since(sev), high))
+    got = t.features_compat.select("note_id", "days_since_last_ae", "days_since_last_severe_ae",
+                                   "count_grade4plus_ae_lw").collect()
+    assert sorted(tuple(x) for x in got) == sorted(want)
