@@ -107,3 +107,18 @@ def test_severity_spans_not_pruned(spark):
 def test_repeated_note_rows_repeat_mentions(spark, repeat):
     out = text.extract_mentions(_notes(spark, ["severe rash"] * repeat))
     assert out.count() == repeat
+
+
+def test_tokens_cover_the_whole_text(spark):
+    """Joined in order, the tokens of every note give its lower-cased text minus
+    space, tab, newline, carriage return and form feed."""
+    from pyspark.sql import functions as F
+
+    from aewatch.functions.text import TOKEN_PATTERN
+    from aewatch.plans.inputs import Tables
+    from conftest import data_dir
+    notes = Tables(spark, data_dir("odd")).notes
+    lowered = F.lower(F.col("note_text"))
+    joined = F.array_join(F.regexp_extract_all(lowered, F.lit(TOKEN_PATTERN), 0), "")
+    stripped = F.regexp_replace(lowered, "[ \\t\\n\\r\\f]", "")
+    assert notes.where(joined != stripped).count() == 0
