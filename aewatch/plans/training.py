@@ -111,12 +111,14 @@ def find_run(spark, data_dir: str, key: str) -> TrainingRun | None:
     """The latest recorded run for this data folder and key, with its tables loaded."""
     root = f"{output_root(spark).rstrip('/')}/runs"
     try:
-        lines = spark.read.text(f"{root}/*/").collect()
+        lines = spark.read.text(f"{root}/*/")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    entries = [json.loads(r[0]) for r in lines]
+    # Only the runs of this key come back to the driver.
+    matching = lines.where(F.col("value").contains(f'"key": "{key}"')).collect()
+    entries = [json.loads(r[0]) for r in matching]
     entries = [e for e in entries if e.get("data_dir") == data_dir and e.get("key") == key]
     if not entries:
         return None
