@@ -263,3 +263,17 @@ def test_compat_columns_brute_force(spark):
     got = t.features_compat.select("note_id", "days_since_last_ae", "days_since_last_severe_ae",
                                    "count_grade4plus_ae_lw").collect()
     assert sorted(tuple(x) for x in got) == sorted(want)
+
+
+def test_feature_matrix_has_no_nulls(spark):
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+    t = Tables(spark, data_dir("odd"))
+    f = t.features
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in f.columns])
+    assert f.where(any_null).count() == 0
+    assert f.count() == t.labelled.count()
+    assert f.where((F.col("ratio_severe_ae_rw") < 0) | (F.col("ratio_severe_ae_rw") > 1)
+                   | (F.col("n_ae_mentions_rw") > F.col("n_ae_mentions_lw"))
+                   | (F.col("max_severity_rw") > F.col("max_severity_lw"))).count() == 0
