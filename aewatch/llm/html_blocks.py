@@ -25,6 +25,9 @@ VOID = frozenset("area base col embed hr link meta param source track".split())
 # Elements that a new one of the same group ends.
 ENDS = {t: g for g in ({"p"}, {"li"}, {"td", "th"}, {"tr"}, {"dt", "dd"}, {"option"}) for t in g}
 
+# Names kept per block; only broken pages nest deeper.
+MOST_NAMES = 200
+
 Block = tuple[tuple[str, ...], str, float]
 
 
@@ -80,7 +83,7 @@ def read_blocks(page: str | None) -> list[Block]:
         if m["attrs"]:
             for values in NAMED.findall(m["attrs"]):
                 names += NAME_PART.findall("".join(values).lower())
-        open_.append((tag, open_[-1][1] + tuple(names)))
+        open_.append((tag, (open_[-1][1] + tuple(names))[-MOST_NAMES:]))
     parts.append(page[at:])
     close_block()
     return blocks
