@@ -88,6 +88,9 @@ class AEConfig:
     pseudo_negations: tuple[str, ...] = DEFAULT_PSEUDO_NEGATIONS
     scope_terminators: tuple[str, ...] = DEFAULT_SCOPE_TERMINATORS
     negation_enabled: bool = True
+    # Entity labels that a user's own model may give to adverse events and to drugs.
+    ae_labels: tuple[str, ...] = ("AE", "ADVERSE_EVENT", "SYMPTOM")
+    drug_labels: tuple[str, ...] = ("DRUG", "CHEMICAL")
 
     # Severity linking distances, in tokens.
     link_after_max: int = 4
@@ -112,7 +115,8 @@ class AEConfig:
     n_folds: int = 5
     n_search: int = 25
     search_space: Mapping[str, tuple] = field(default_factory=lambda: DEFAULT_SEARCH_SPACE)
-    search_parallelism: int = 8
+    # Most training rows that serve the model search; the refit uses all of them.
+    search_rows: int = 200_000
 
     # Report sizes.
     top_ae: int = 15

@@ -27,12 +27,15 @@ def parse_timestamp(col: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP_SHAPE), parsed)
 
 
+# A cast alone would also take type suffixes ('57d') and other white space than spaces.
+_NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_number(col: Column) -> Column:
-    """Text trimmed of spaces -> finite double, else NULL (NaN and infinities too)."""
+    """Decimal text trimmed of spaces -> finite double, else NULL."""
     text = F.trim(col.cast("string"))
     num = text.try_cast("double")
-    finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
-    return F.when(finite, num)
+    return F.when(text.rlike(_NUMBER_SHAPE) & (F.abs(num) != F.lit(float("inf"))), num)
 
 
 def parse_whole_number(col: Column) -> Column:

@@ -22,6 +22,9 @@ TOKEN_PATTERN = r"n/v(?![\p{L}\p{N}_])|[\p{L}\p{N}]+|[^\p{L}\p{N} \t\n\r\f]"
 # The same tokens on the original text, each with the white space before it,
 # so that joining a run of pieces gives the note's own characters.
 PIECE_PATTERN = r"[ \t\n\r\f]*(?:(?i:n/v)(?![\p{L}\p{N}_])|[\p{L}\p{N}]+|[^\p{L}\p{N} \t\n\r\f])"
+# The one letter whose lower case is two characters. A stand-in of two characters takes
+# its place while the original text is cut, so that both cuts fall alike.
+DOTTED_I, DOTTED_I_STAND_IN = "\u0130", "\u3400\u0307"
 LEADING_SPACE = r"^[ \t\n\r\f]+"
 
 _TOKEN_RE = regex.compile(TOKEN_PATTERN)

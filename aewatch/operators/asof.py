@@ -48,24 +48,24 @@ MIN_SLICE_US = 3_600 * 1_000_000
 
 def plan_slice_width(frames: Sequence[DataFrame], keys: Sequence[str], max_slice_us: int,
                      target_rows: int, time_col: str = "us") -> int:
-    """Slice width so that the densest key holds about ``target_rows`` per slice.
+    """Slice width so that no slice of any key holds more than about ``target_rows``.
 
-    One aggregation over the keyed instants finds the key with the most rows
-    and its time span; the width is that span scaled to ``target_rows`` rows,
-    clipped to [1 hour, ``max_slice_us``]. A key holding a third of all rows
-    is then cut into proportionally many slices, each one task's work.
+    The fullest (key, slice) is counted at ``max_slice_us`` first. While it holds too many
+    rows, the width shrinks in proportion and the slices are counted again, so that a
+    key whose rows lie in one busy week is cut as finely as that week needs. Widths
+    stay above an hour. Most tables need one count.
     """
     keyed = [f.select(*keys, F.col(time_col).cast("long").alias(time_col)) for f in frames]
     union = keyed[0]
     for f in keyed[1:]:
         union = union.unionByName(f)
-    top = (union.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_lo"),
-                                    F.max(time_col).alias("_hi"))
-           .orderBy(F.col("_n").desc()).limit(1).collect())
-    if not top or top[0]["_n"] <= target_rows:
-        return max_slice_us
-    n, span = top[0]["_n"], top[0]["_hi"] - top[0]["_lo"] + 1
-    return int(max(MIN_SLICE_US, min(max_slice_us, span * target_rows // n)))
+    width = max_slice_us
+    while True:
+        cell = F.floor(F.col(time_col) / F.lit(width)).cast("long")
+        most = union.groupBy(*keys, cell.alias(_SLICE)).count().agg(F.max("count")).first()[0] or 0
+        if most <= target_rows or width <= MIN_SLICE_US:
+            return width
+        width = int(max(MIN_SLICE_US, min(width // 2, width * target_rows // most)))
 
 
 def asof_totals(history: DataFrame, probes: DataFrame, keys: Sequence[str],

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from aewatch.config import DAY_US, DEFAULT_CONFIG, AEConfig
 from aewatch.functions.columns import floored_days, micros, risk_proxy
-from aewatch.operators.asof import asof_totals
+from aewatch.operators.asof import asof_totals, plan_slice_width
 from aewatch.operators.labels import OUTCOME_LABELS_SQL
 from aewatch.sources.loaders import NOTES_SQL, PATIENTS_SQL
 
@@ -260,7 +260,13 @@ def note_window_features(labelled: DataFrame, mentions: DataFrame,
     return joined.withColumn("days_since_last_note", gap).drop("prev_note_us")
 
 
-def _fill(df: DataFrame, cfg: AEConfig, extra: tuple[str, ...] = ()) -> DataFrame:
+def window_columns(win: DataFrame, cfg: AEConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`note_window_features` rows with the defaults and types of the feature matrix."""
+    return _fill(win, cfg, names=[c for c in feature_columns(cfg) if c in win.columns])
+
+
+def _fill(df: DataFrame, cfg: AEConfig, extra: tuple[str, ...] = (),
+          names: list[str] | None = None) -> DataFrame:
     types = {
         "n_ae_mentions_lw": "long", "n_severe_ae_lw": "long", "max_severity_lw": "int",
         "n_ae_mentions_rw": "long", "n_severe_ae_rw": "long", "max_severity_rw": "int",
@@ -271,7 +277,7 @@ def _fill(df: DataFrame, cfg: AEConfig, extra: tuple[str, ...] = ()) -> DataFram
     }
     minus_one = {"days_since_last_note", "days_since_last_ae", "days_since_last_severe_ae"}
     cols = []
-    for c in feature_columns(cfg):
+    for c in names or feature_columns(cfg):
         if c in types:
             default = F.lit(-1) if c in minus_one else F.lit(0)
             cols.append(F.coalesce(F.col(c), default).cast(types[c]).alias(c))
@@ -352,8 +358,9 @@ def note_history(labelled: DataFrame, mentions: DataFrame,
     frame. Slices split hot patients; the copy factor is about
     ``1 + lookback / slice``.
     """
-    slice_us = cfg.slice_days * DAY_US
     lw, rw = cfg.lookback_days * DAY_US, cfg.recent_days * DAY_US
+    instants = [t.select("patient_id", micros(F.col("timestamp")).alias("us")) for t in (labelled, mentions)]
+    slice_us = plan_slice_width(instants, ["patient_id"], cfg.slice_days * DAY_US, cfg.slice_target_rows)
     m = (mentions.where(F.col("entity_type") == "AE")
          .select("patient_id", F.col("note_id").alias("mention_note_id"),
                  F.col("timestamp").alias("mention_timestamp"), "entity_text", "severity_grade",

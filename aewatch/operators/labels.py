@@ -54,11 +54,14 @@ def instant_labels(notes: DataFrame, events: DataFrame,
 
 def outcome_labels(notes: DataFrame, events: DataFrame,
                    cfg: AEConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every note row with ``severe_ae_in_period`` (1 if a severe event follows)."""
+    """Every note row with ``severe_ae_in_period`` (1 if a severe event follows).
+
+    The note text is kept where ``notes`` has it.
+    """
     labels = instant_labels(notes, events, cfg)
     return (notes.withColumn("us", micros(F.col("timestamp")))
             .join(labels, on=["patient_id", "us"], how="left")
-            .select("note_id", "patient_id", "timestamp", "note_text",
+            .select("note_id", "patient_id", "timestamp", *[c for c in notes.columns if c == "note_text"],
                     F.coalesce(F.col("severe_ae_in_period"), F.lit(0)).cast("int")
                     .alias("severe_ae_in_period")))
 

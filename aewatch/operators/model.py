@@ -10,9 +10,9 @@ saves and loads with Spark's own writers and scores inside the JVM:
 3. a :class:`VectorAssembler`;
 4. a :class:`GBTClassificationModel` trained with a positive-class weight.
 
-The search trains each (setting, fold) model as its own Spark job chain and
-runs several of them at once from driver threads, as ``CrossValidator`` does;
-the data itself never leaves the executors.
+The search trains each (setting, fold) model as one Spark task on a broadcast matrix
+of bounded size (:mod:`aewatch.operators.boosting`); the best setting is refit on all
+training rows with Spark's own learner.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ import datetime as _dt
 import itertools
 import math
 import random
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark import StorageLevel
+import numpy as np
+from pyspark import StorageLevel, cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
@@ -33,8 +33,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aewatch.config import DEFAULT_CONFIG, AEConfig
+from aewatch.operators import boosting
 from aewatch.operators import features as feat
-from aewatch.operators import metrics
+
+# Executors unpickle the learner by value, without this package on their path.
+cloudpickle.register_pickle_by_value(boosting)
 
 CATEGORICAL = "cancer_type"
 INDEXED = "cancer_type_index"
@@ -99,6 +102,12 @@ class Setting:
         depth = max(1, math.ceil(math.log2(self.max_leaves)))
         return min(depth, self.max_depth) if self.max_depth > 0 else depth
 
+    def min_gain(self) -> float:
+        return self.l1_penalty * 1e-3
+
+    def min_rows(self) -> int:
+        return 1 + int(round(20 * self.l2_penalty))
+
     def classifier(self, cfg: AEConfig, max_bins: int) -> GBTClassifier:
         """GBT with this setting. The penalties have no Spark counterpart: L1 sets a
         minimum split gain and L2 a minimum leaf size, both pruning weak splits."""
@@ -106,7 +115,7 @@ class Setting:
             featuresCol=VECTOR, labelCol="_label", weightCol=WEIGHT, seed=cfg.seed,
             maxIter=self.n_trees, stepSize=self.learning_rate, maxDepth=self.tree_depth(),
             featureSubsetStrategy=str(self.feature_share), subsamplingRate=self.row_share,
-            minInfoGain=self.l1_penalty * 1e-3, minInstancesPerNode=1 + int(round(20 * self.l2_penalty)),
+            minInfoGain=self.min_gain(), minInstancesPerNode=self.min_rows(),
             maxBins=max_bins)
 
 
@@ -187,39 +196,53 @@ def _cached(df: DataFrame) -> DataFrame:
     return out
 
 
+def _search_matrix(train: DataFrame, folds: DataFrame, cfg: AEConfig, prep: Prepared):
+    """(vectors, labels, weights, folds) of at most about ``cfg.search_rows`` training rows."""
+    total = train.count()
+    rows = assemble(prep, train).join(folds, on="patient_id", how="inner")
+    if total > cfg.search_rows:
+        share = int(cfg.search_rows / total * (1 << 30))
+        rows = rows.where(F.pmod(F.xxhash64("patient_id", "note_id"), F.lit(1 << 30)) < share)
+    got = (rows.select("patient_id", "note_id", vector_to_array(VECTOR).alias("x"), "_label", WEIGHT, "fold")
+           .orderBy("patient_id", "note_id", "_label", "x").toPandas())
+    return (np.vstack(got["x"].to_numpy()), got["_label"].to_numpy(), got[WEIGHT].to_numpy(),
+            got["fold"].to_numpy())
+
+
 def random_search(train: DataFrame, folds: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
                   prep: Prepared | None = None) -> DataFrame:
     """Mean held-out-fold average precision of each drawn setting; best flagged.
 
-    ``train`` holds feature rows, ``folds`` (patient_id, fold). Each of the
-    settings x folds fits is trained on the other folds' rows and scored on
-    its own fold; fits run ``cfg.search_parallelism`` at a time.
+    ``train`` holds feature rows, ``folds`` (patient_id, fold). The binned training rows
+    are broadcast, and each (setting, fold) model is one task that trains on the other
+    folds' rows and scores its own. ``cfg.search_rows`` bounds the broadcast: of more
+    rows, a fixed sample serves the search, while the refit uses them all.
     """
     prep = prep or prepare(train, cfg)
-    data = _cached(assemble(prep, train).join(folds, on="patient_id", how="inner"))
-    settings = draw_settings(cfg)
-    fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
-
-    def score(task):
-        setting, fold = task
-        model = setting.classifier(cfg, prep.max_bins).fit(data.where(F.col("fold") != fold))
-        held = positive_probability(model.transform(data.where(F.col("fold") == fold)))
-        ap = metrics.average_precision(held.select(F.col(LABEL).alias("y"),
-                                                   F.col("probability").alias("s"))).first()[0]
-        return setting.setting_no, ap
-
-    tasks = [(s, f) for s in settings for f in fold_ids]
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, cfg.search_parallelism)) as pool:
-            results = list(pool.map(score, tasks))
-    finally:
-        data.unpersist()
+    x, label, weight, fold = _search_matrix(train, folds, cfg, prep)
+    settings, fold_ids = draw_settings(cfg), sorted(set(fold.tolist()))
+    spark, categorical, bins = train.sparkSession, x.shape[1] - 1, prep.max_bins
+    shared = spark.sparkContext.broadcast((boosting.bin_columns(x, categorical, bins), label, weight, fold))
+    scores_of, precision_of = boosting.boosted_scores, boosting.average_precision
+    tasks = [(s.setting_no, int(f), s.n_trees, s.learning_rate, s.tree_depth(), s.feature_share, s.row_share,
+              s.min_gain(), s.min_rows()) for s in settings for f in fold_ids]
+    # The longest fits start first, so that none of them runs alone at the end.
+    tasks.sort(key=lambda t: -t[2] * t[4])
+    seed = cfg.seed
+
+    def fit(task):
+        binned, y, w, own = shared.value
+        setting, held, *options = task
+        out = own == held
+        sums = scores_of(binned, bins, categorical, y, np.where(out, 0.0, w), *options, seed + held)
+        return setting, precision_of(y[out], sums[out])
+
+    fits = spark.sparkContext.parallelize(tasks, len(tasks)).map(fit).collect()
     by_setting: dict[int, list[float]] = {}
-    for no, ap in results:
-        by_setting.setdefault(no, []).append(0.0 if ap is None else float(ap))
+    for no, ap in sorted(fits):
+        by_setting.setdefault(no, []).append(ap)
     means = {no: sum(v) / len(v) for no, v in by_setting.items()}
     best = min(means, key=lambda no: (-means[no], no))
-    spark = train.sparkSession
     table = settings_frame(spark, settings)
     scores = spark.createDataFrame([(no, means[no], no == best) for no in sorted(means)],
                                    "setting_no int, mean_ap double, is_best boolean")

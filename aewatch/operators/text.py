@@ -21,6 +21,7 @@ step 3 (:func:`mentions_from_spans`).
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from functools import reduce
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.functions.text import (
-    AE, DRUG, ENTITY_CLASSES, LEADING_SPACE, PIECE_PATTERN, POST_NEG, PRE_NEG,
+    AE, DOTTED_I, DOTTED_I_STAND_IN, DRUG, ENTITY_CLASSES, LEADING_SPACE, PIECE_PATTERN, POST_NEG, PRE_NEG,
     PSEUDO_NEG, SEVERITY, TERMINATOR, TOKEN_PATTERN, compile_vocabulary,
 )
 
@@ -42,24 +43,19 @@ MENTIONS_SCHEMA = ("note_id string, patient_id string, timestamp timestamp, enti
 _PAYLOAD_TYPE = "struct<cls:string,phrase:string,concept:string,grade:int>"
 
 
-def _payload(p) -> Column:
-    return F.struct(F.lit(p.cls).alias("cls"), F.lit(p.phrase).alias("phrase"),
-                    F.lit(p.concept).cast("string").alias("concept"),
-                    F.lit(p.grade).cast("int").alias("grade"))
-
-
 def _lookup_maps(cfg: AEConfig):
-    """Per phrase length k: map from the space-joined token key to its phrases."""
+    """Per phrase length k: the space-joined token keys, and a map from them to phrases."""
     by_len: dict[int, dict[str, list]] = defaultdict(lambda: defaultdict(list))
     for p in compile_vocabulary(cfg):
         by_len[len(p.tokens)][p.key].append(p)
     firsts = sorted({key.split(" ")[0] for m in by_len.values() for key in m})
     maps = {}
     for k, entries in sorted(by_len.items()):
-        kv = []
-        for key, phrases in sorted(entries.items()):
-            kv += [F.lit(key), F.array(*[_payload(p) for p in phrases])]
-        maps[k] = F.create_map(*kv)
+        table = {key: [{"cls": p.cls, "phrase": p.phrase, "concept": p.concept, "grade": p.grade}
+                       for p in phrases] for key, phrases in sorted(entries.items())}
+        # One literal for the whole table: thousands of phrases stay one expression.
+        maps[k] = list(table), F.from_json(F.lit(json.dumps(table)),
+                                           f"map<string,array<{_PAYLOAD_TYPE}>>")
     return firsts, maps
 
 
@@ -73,10 +69,11 @@ def _candidates(tokens: Column, cfg: AEConfig) -> Column:
 
     def at(i):
         parts = []
-        for k, m in maps.items():
+        for k, (keys, m) in maps.items():
             key = (F.element_at(tokens, i + 1) if k == 1 else
                    F.array_join(F.slice(tokens, i + 1, k), " "))
-            hits = F.coalesce(F.try_element_at(m, key), empty)
+            # A map is searched entry by entry, a literal set by hash.
+            hits = F.when(key.isin(keys), F.try_element_at(m, key)).otherwise(empty)
             if k > 1:
                 hits = F.when(i + k <= n, hits).otherwise(empty)
             parts.append(F.transform(hits, _placed(i, k)))
@@ -112,7 +109,8 @@ def _entities(cands: Column) -> Column:
 
 def _covered(pieces: Column, start: Column, end: Column) -> Column:
     """The note's own characters of tokens [start, end)."""
-    joined = F.array_join(F.slice(pieces, start + 1, end - start), "")
+    joined = F.replace(F.array_join(F.slice(pieces, start + 1, end - start), ""),
+                       F.lit(DOTTED_I_STAND_IN), F.lit(DOTTED_I))
     return F.regexp_replace(joined, LEADING_SPACE, "")
 
 
@@ -147,7 +145,8 @@ def annotate(notes: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
     with_tokens = spread(notes).select(
         "*",
         F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0).alias("tokens"),
-        F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0).alias("pieces"),
+        F.regexp_extract_all(F.replace(text, F.lit(DOTTED_I), F.lit(DOTTED_I_STAND_IN)),
+                             F.lit(PIECE_PATTERN), 0).alias("pieces"),
     )
     keep = [*base_cols, "tokens", "pieces"]
     with_cands = with_tokens.withColumn("_cands", _candidates(F.col("tokens"), cfg))
@@ -180,7 +179,7 @@ def annotate(notes: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
     )
     sev, pre, post, bounds = (F.col("severities"), F.col("_pre"), F.col("_post"),
                               F.col("_bounds"))
-    syn = F.create_map(*[x for kv in sorted(cfg.ae_synonyms.items()) for x in map(F.lit, kv)])
+    syn = F.from_json(F.lit(json.dumps(dict(sorted(cfg.ae_synonyms.items())))), "map<string,string>")
 
     def no_bound(lo, hi):
         return ~F.exists(bounds, lambda b: (b >= lo) & (b < hi))
@@ -339,7 +338,8 @@ def mentions_from_spans(notes: DataFrame, spans: DataFrame,
     """Mentions from a user's own entity spans instead of the dictionary matcher.
 
     ``spans`` holds ``note_id, start, end, label`` with token positions as in
-    :func:`note_tokens` and labels ``AE`` or ``DRUG``. Severity linking,
+    :func:`note_tokens`. Labels in ``cfg.ae_labels`` count as adverse events and those in
+    ``cfg.drug_labels`` as drugs; other labels are kept as they are. Severity linking,
     negation and normalisation are those of :func:`extract_mentions`. The
     spans of a note are gathered with one aggregation on ``note_id`` (a note
     holds few spans) and attached with an equi-join; notes without spans give
@@ -347,7 +347,8 @@ def mentions_from_spans(notes: DataFrame, spans: DataFrame,
     """
     grouped = (spans.select("note_id", F.struct(
         F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"),
-        F.col("label").cast("string").alias("cls")).alias("s"))
+        F.when(F.col("label").isin(*cfg.ae_labels), AE).when(F.col("label").isin(*cfg.drug_labels), DRUG)
+        .otherwise(F.col("label").cast("string")).alias("cls")).alias("s"))
         .groupBy("note_id").agg(F.collect_list("s").alias("_user_spans")))
     joined = notes.join(grouped, on="note_id", how="inner")
     return _mentions(annotate(joined, cfg, user_spans="_user_spans"), keep_negated=False)

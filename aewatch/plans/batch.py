@@ -48,7 +48,7 @@ def risk_batch_run(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_C
     metrics = {"roc_auc": None, "average_precision": None, "brier_score": None}
     trained = False
     if counts["n_feature_rows"] > 0:
-        run = training.train_once(features, data_dir, cfg)
+        run = training.train_and_record(features, data_dir, cfg)
         trained = run.trained
         if trained:
             evaluation = training.save_evaluation(run.scored, cfg)["summary"]

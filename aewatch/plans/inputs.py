@@ -1,13 +1,10 @@
 """Derived tables of one data folder.
 
 :class:`Tables` reads the three raw exports of a folder and derives the
-loaded, labelled, mention and feature tables on first use. The loaded tables
-and the mentions are written once to the shared output folder and read back:
-validation reads the note text and parses times with several formats, and
-extraction is the costliest step, so every later plan scans the clean, typed
-tables (column pruning then skips the text wherever it is not needed) instead
-of repeating that work in each branch. Labels and features stay lazy plans
-over those tables.
+loaded, labelled, mention and feature tables on first use. Patients, events, note
+times and mentions are written once to the shared output folder and read back, so
+that later plans do not parse times or extract mentions again in each branch. The
+note text is never copied. Labels and features stay lazy plans over those tables.
 """
 
 from __future__ import annotations
@@ -53,7 +50,13 @@ class Tables:
 
     @cached_property
     def notes(self) -> DataFrame:
-        return write_table(loaders.load_notes(self.raw_notes), "notes")
+        """Valid notes with their text, read from the export wherever they are used."""
+        return loaders.load_notes(self.raw_notes)
+
+    @cached_property
+    def note_times(self) -> DataFrame:
+        """Valid notes without their text, written once for labels and features."""
+        return write_table(self.notes.drop("note_text", "entered_at"), "note_times")
 
     @cached_property
     def events(self) -> DataFrame:
@@ -61,7 +64,7 @@ class Tables:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return lab.outcome_labels(self.notes, self.events, self.cfg)
+        return lab.outcome_labels(self.note_times, self.events, self.cfg)
 
     @cached_property
     def annotated(self) -> DataFrame:

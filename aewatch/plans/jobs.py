@@ -66,7 +66,8 @@ def run_regimen_features(spark: SparkSession, data_dir: str, cfg: AEConfig = DEF
 
 def run_outcome_labels(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Every valid note labelled 1 when a severe event follows within the window."""
-    return write_table(_t(spark, data_dir, cfg).labelled, "labelled_notes")
+    t = _t(spark, data_dir, cfg)
+    return write_table(lab.outcome_labels(t.notes, t.events, cfg), "labelled_notes")
 
 
 def run_label_lead_time(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
@@ -88,9 +89,11 @@ def run_baseline_join(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAUL
     return feat.baseline_join(t.labelled, t.patients, cfg)
 
 
-def _window_job(*cols: str):
+def _window_job(*cols):
+    """Window columns of every note; a column may be a function of the configuration."""
     def job(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
-        return _keyed(_t(spark, data_dir, cfg).features, *cols)
+        names = [c if isinstance(c, str) else c(cfg) for c in cols]
+        return _keyed(feat.window_columns(_t(spark, data_dir, cfg).window_features, cfg), *names)
     return job
 
 
@@ -100,8 +103,8 @@ run_lookback_aggregates = _window_job("n_ae_mentions_lw", "n_severe_ae_lw", "max
 run_recent_aggregates = _window_job("n_ae_mentions_rw", "n_severe_ae_rw", "max_severity_rw")
 run_severe_ratio = _window_job("ratio_severe_ae_rw")
 run_severity_trend = _window_job("severity_increased_recently")
-run_concept_count = _window_job(feat.concept_count_name(DEFAULT_CONFIG.tracked_concept))
-run_high_grade_count = _window_job(feat.high_grade_name(DEFAULT_CONFIG))
+run_concept_count = _window_job(lambda cfg: feat.concept_count_name(cfg.tracked_concept))
+run_high_grade_count = _window_job(feat.high_grade_name)
 for _job, _doc in (
     (run_days_since_last_ae, "Days since the patient's last AE mention before each note."),
     (run_days_since_last_severe_ae, "Days since the last severe AE mention before each note."),
@@ -375,20 +378,20 @@ SEARCH_SCHEMA = ("setting_no int, n_trees int, learning_rate double, max_leaves
 
 
 def _training(spark: SparkSession, data_dir: str, cfg: AEConfig) -> training.TrainingRun:
-    """The recorded training run of this folder and configuration, trained if absent."""
-    return training.train_once(_t(spark, data_dir, cfg).features_table, data_dir, cfg)
+    """The recorded training run on the folder's present feature rows, trained if absent."""
+    return training.load_or_train(_t(spark, data_dir, cfg).features_table, data_dir, cfg)
 
 
 def run_random_search(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Grouped-fold average precision of the drawn settings on the train side; the best
     setting is refit and saved by the same run."""
-    run = _training(spark, data_dir, cfg)
+    run = training.train_and_record(_t(spark, data_dir, cfg).features_table, data_dir, cfg)
     return run.search if run.trained else spark.createDataFrame([], SEARCH_SCHEMA)
 
 
 def run_train_risk_model(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Scores of the hold-out notes by the tuned, saved model (empty when untrainable)."""
-    run = _training(spark, data_dir, cfg)
+    run = training.train_and_record(_t(spark, data_dir, cfg).features_table, data_dir, cfg)
     return run.scored if run.trained else spark.createDataFrame([], SCORED_SCHEMA)
 
 
@@ -405,8 +408,8 @@ def run_evaluate_holdout(spark: SparkSession, data_dir: str, cfg: AEConfig = DEF
     run = _training(spark, data_dir, cfg)
     if not run.trained:
         return training.evaluation(spark.createDataFrame([], SCORED_SCHEMA))
-    training.save_evaluation(run.scored, cfg)
-    return training.evaluation(run.scored)
+    summary = training.save_evaluation(run.scored, cfg)["summary"]
+    return spark.createDataFrame([tuple(summary.values())], training.EVALUATION_SCHEMA)
 
 
 def run_shap_values(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):

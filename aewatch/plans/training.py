@@ -22,6 +22,9 @@ from aewatch.operators import metrics, model, reports, splits
 from aewatch.plans.outputs import output_path, write_json, write_scalars, write_table
 from aewatch.session import output_root
 
+EVALUATION_SCHEMA = ("n_test bigint, roc_auc double, average_precision double, brier_score double, "
+                     "tn bigint, fp bigint, fn bigint, tp bigint")
+
 
 @dataclass
 class TrainingRun:
@@ -47,7 +50,7 @@ def train(features: DataFrame, cfg: AEConfig = DEFAULT_CONFIG) -> TrainingRun:
         return TrainingRun(False, "feature table lacks rows or a class")
     split = write_table(splits.stratified_split(features, cfg), "feature_split")
     train_rows = split.where(F.col("split") == splits.TRAIN).drop("split")
-    test_rows = split.where(F.col("split") == splits.TEST).drop("split")
+    test_rows = write_table(split.where(F.col("split") == splits.TEST).drop("split"), "test_rows")
     balance = reports.class_balance({"train": (train_rows, "target"),
                                      "test": (test_rows, "target")})
     outputs = {"split_balance": write_json(balance, "split_class_balance")}
@@ -70,8 +73,7 @@ def evaluation(scored: DataFrame) -> DataFrame:
     values = (ys.count(), metrics.roc_auc(ys).first()[0], metrics.average_precision(ys).first()[0],
               metrics.brier_score(ys).first()[0], cm["tn"], cm["fp"], cm["fn"], cm["tp"])
     return scored.sparkSession.createDataFrame(
-        [values], "n_test bigint, roc_auc double, average_precision double, brier_score double, "
-                  "tn bigint, fp bigint, fn bigint, tp bigint")
+        [values], EVALUATION_SCHEMA)
 
 
 def save_evaluation(scored: DataFrame, cfg: AEConfig = DEFAULT_CONFIG) -> dict:
@@ -91,13 +93,18 @@ def save_evaluation(scored: DataFrame, cfg: AEConfig = DEFAULT_CONFIG) -> dict:
 
 # --- run registry -----------------------------------------------------------
 # A finished training run is recorded as one JSON line under ``runs/``: the data
-# folder, a fingerprint of the configuration and of the feature table, and the
+# folder, a fingerprint of the configuration and of all feature rows, and the
 # paths of the saved model and of the written split, search and score tables.
 # Scoring, evaluation and explanation jobs load the latest matching run instead
 # of training again; a new input or configuration gets a new run.
 
-def fingerprint(cfg: AEConfig, n_rows: int) -> str:
-    return hashlib.sha1(f"{cfg!r}|{n_rows}".encode()).hexdigest()
+def fingerprint(features: DataFrame, cfg: AEConfig) -> str:
+    """Changes with the configuration and with any value of any row, not with their order."""
+    columns = sorted(features.columns)
+    rows = features.select(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
+    wide = lambda c: F.sum(F.col(c).cast("decimal(38,0)"))
+    content = rows.agg(F.count("*"), wide("a"), wide("b")).first()
+    return hashlib.sha1(f"{cfg!r}|{columns}|{tuple(content)}".encode()).hexdigest()
 
 
 def record_run(spark, data_dir: str, key: str, run: TrainingRun, paths: dict) -> None:
@@ -130,22 +137,24 @@ def find_run(spark, data_dir: str, key: str) -> TrainingRun | None:
                        read(e["search_path"]), model.load_model(e["model_path"]))
 
 
-def train_once(features: DataFrame, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG) -> TrainingRun:
-    """Reuse the recorded run for this input and configuration, else train and record one."""
-    spark = features.sparkSession
-    key = fingerprint(cfg, features.count())
-    found = find_run(spark, data_dir, key)
-    if found is not None:
-        return found
+def train_and_record(features: DataFrame, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG,
+                     key: str | None = None) -> TrainingRun:
+    """Train on the feature table and record the run for later jobs."""
     run = train(features, cfg)
     paths = {"recorded": _now()}
     if run.trained:
         paths.update(scored_path=_path_of(run.scored), test_path=_path_of(run.test),
                      search_path=_path_of(run.search))
-    record_run(spark, data_dir, key, run, paths)
+    record_run(features.sparkSession, data_dir, key or fingerprint(features, cfg), run, paths)
     return run
 
 
+def load_or_train(features: DataFrame, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG) -> TrainingRun:
+    """The recorded run on the very same feature rows and configuration, else a new one."""
+    key = fingerprint(features, cfg)
+    return find_run(features.sparkSession, data_dir, key) or train_and_record(features, data_dir, cfg, key)
+
+
 def _now() -> str:
     import datetime as _dt
     return _dt.datetime.now(_dt.timezone.utc).isoformat()

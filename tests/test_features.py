@@ -159,7 +159,7 @@ def test_narrow_slices_change_nothing(spark):
     b = feat.feature_matrix(t.labelled, t.mentions, t.patients, thin).toPandas()
     key = lambda df: sorted(map(tuple, df.astype(str).values.tolist()))
     assert key(a) == key(b)
-    labels_thin = labels.outcome_labels(t.notes, t.events, thin).toPandas()
+    labels_thin = labels.outcome_labels(t.note_times, t.events, thin).toPandas()
     assert key(labels_thin) == key(t.labelled.toPandas())
 
 

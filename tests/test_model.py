@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import math
 
 import numpy as np
@@ -10,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from aewatch.config import DEFAULT_CONFIG
-from aewatch.operators import explain, metrics, model, splits
+from aewatch.operators import explain, metrics, model, splits, treeshap
 from aewatch.plans import jobs, training
 from aewatch.plans.inputs import Tables
 from conftest import data_dir
 
 SMALL = dataclasses.replace(
-    DEFAULT_CONFIG, n_search=2, search_parallelism=4,
+    DEFAULT_CONFIG, n_search=2,
     search_space={**DEFAULT_CONFIG.search_space, "n_trees": (4, 6)})
 
 
@@ -128,4 +129,42 @@ def test_untrainable_skips(spark):
 def test_batch_run_summary(spark):
     row = jobs.run_risk_batch_run(spark, data_dir("sf0.001"), SMALL).first()
     assert row["n_feature_rows"] == row["n_notes"]
-    assert row["trained"] in (True, False)
+    assert row["trained"] == (row["roc_auc"] is not None)
+
+
+def test_recorded_run_serves_only_the_very_same_rows(spark, tables):
+    rows = tables.features_table
+    first = training.load_or_train(rows, "folder", SMALL)
+    again = training.load_or_train(rows.repartition(3), "folder", SMALL)
+    assert again.model_path == first.model_path
+    key = lambda df: sorted(map(str, df.collect()))
+    assert key(again.test) == key(first.test) and key(again.scored) == key(first.scored)
+    changed = training.load_or_train(rows.withColumn("age", F.col("age") + 1), "folder", SMALL)
+    assert changed.model_path != first.model_path
+
+
+def test_shapley_values_against_all_subsets():
+    """One tree with a number and a category split, by the definition of Shapley values."""
+    left, right = np.array([1, 3, -1, -1, -1]), np.array([2, 4, -1, -1, -1])
+    tree = treeshap.Tree(left, right, np.array([0, 1, 0, 0, 0]), np.array([0.5, 0, 0, 0, 0]),
+                         np.array([False, True, False, False, False]), [None, np.array([0.0, 2.0]), None, None, None],
+                         np.array([0.0, 0.0, 5.0, -1.0, 2.0]), np.array([10.0, 6.0, 4.0, 2.0, 4.0]), 1.0)
+
+    def expected(x, known, node=0):
+        if left[node] < 0:
+            return tree.value[node]
+        f = tree.feature[node]
+        goes_left = x[f] <= 0.5 if node == 0 else x[f] in (0.0, 2.0)
+        if f in known:
+            return expected(x, known, left[node] if goes_left else right[node])
+        return sum(tree.cover[c] * expected(x, known, c) for c in (left[node], right[node])) / tree.cover[node]
+
+    rows = np.array([[a, b, 7.0] for a in (0.0, 1.0) for b in (0.0, 1.0, 2.0)])
+    phi, _ = treeshap.ensemble_shap([tree], rows, 1.0)
+    for x, got in zip(rows, phi):
+        for f in range(3):
+            others = [o for o in range(3) if o != f]
+            want = sum(math.factorial(len(s)) * math.factorial(2 - len(s)) / 6
+                       * (expected(x, {*s, f}) - expected(x, set(s)))
+                       for k in range(3) for s in itertools.combinations(others, k))
+            assert got[f] == pytest.approx(want)
