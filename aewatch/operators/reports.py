@@ -55,6 +55,51 @@ def drug_ae_pairs(mentions: DataFrame) -> DataFrame:
     return drugs.join(aes, on="note_id")
 
 
+def drug_ae_signals(notes: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Disproportionate reporting of each drug and concept found in the same note.
+
+    A report is a distinct note. The four counts part all reports by whether they have the
+    drug and the concept; ``ror`` is the reporting odds ratio with its 95 % limits, null
+    where a count is 0.
+    """
+    concepts, pairs = note_concepts(mentions), drug_ae_pairs(mentions)
+    total = notes.select(F.count_distinct("note_id")).first()[0]
+    counts = concepts.groupBy("entity_type", "entity_text").count()
+    of = lambda kind, name: counts.where(F.col("entity_type") == kind).select(
+        F.col("entity_text").alias(name), F.col("count").alias(f"n_{name}"))
+    both = F.col("n_both")
+    rows = (pairs.groupBy("drug", "ae").agg(F.count("*").alias("n_both"))
+            .join(of("DRUG", "drug"), "drug").join(of("AE", "ae"), "ae")
+            .select("drug", "ae", both, (F.col("n_drug") - both).alias("n_drug_only"),
+                    (F.col("n_ae") - both).alias("n_ae_only"),
+                    (F.lit(total) - F.col("n_drug") - F.col("n_ae") + both).alias("n_neither")))
+    cells = [F.col(c).cast("double") for c in ("n_both", "n_drug_only", "n_ae_only", "n_neither")]
+    filled = F.least(*cells) > 0
+    ratio = F.try_divide(cells[0] * cells[3], cells[1] * cells[2])
+    spread = F.sqrt(sum((F.try_divide(F.lit(1.0), c) for c in cells), F.lit(0.0)))
+    return rows.select("*", F.when(filled, ratio).alias("ror"),
+                       F.when(filled, ratio * F.exp(-1.96 * spread)).alias("ror_low"),
+                       F.when(filled, ratio * F.exp(1.96 * spread)).alias("ror_high"))
+
+
+def regimen_event_rates(patients: DataFrame, events: DataFrame, cfg: AEConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per configured drug: patients who have it in their regimen, and how many had a severe event.
+
+    Every configured drug has a row. A patient counts once for each drug, whatever the
+    number of events.
+    """
+    severe = events.where(F.col("ae_grade") >= cfg.severe_grade).select("patient_id").distinct().withColumn(
+        "had_event", F.lit(1))
+    taken = F.array_intersect(F.array(*map(F.lit, cfg.drugs)), "treatment_regimen")
+    users = patients.select("patient_id", F.explode(taken).alias("drug")).join(severe, "patient_id", "left")
+    counts = users.groupBy("drug").agg(F.count("*").alias("n_patients"), F.count("had_event").alias("n_with_event"))
+    drugs = patients.sparkSession.createDataFrame([(d,) for d in cfg.drugs], "drug string")
+    return drugs.join(counts, "drug", "left").select(
+        "drug", F.coalesce("n_patients", F.lit(0)).alias("n_patients"),
+        F.coalesce("n_with_event", F.lit(0)).alias("n_with_event"),
+        F.try_divide(F.col("n_with_event"), F.col("n_patients")).alias("event_share"))
+
+
 def _top_names(mentions: DataFrame, entity_type: str, k: int) -> list[str]:
     counts = (mentions.where(F.col("entity_type") == entity_type).groupBy("entity_text")
               .agg(F.count(F.lit(1)).alias("n")))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
-from aewatch.operators import explain, metrics, model, reports, splits, text
+from aewatch.operators import explain, metrics, model, reports, review, splits, text
 from aewatch.plans import batch, training
 from aewatch.plans.outputs import write_table
 from aewatch.plans.inputs import Tables
-from aewatch.sources import loaders
+from aewatch.sources import imports, loaders
 
 
 def _t(spark, data_dir, cfg) -> Tables:
@@ -45,6 +45,14 @@ def run_load_ae_events(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAU
     return _t(spark, data_dir, cfg).events
 
 
+def import_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed tables and the rejected rows of a folder of CSV exports; return the latter."""
+    typed, rejected = imports.import_exports(spark, folder)
+    for name, table in typed.items():
+        write_table(table, name)
+    return write_table(rejected, "rejected_rows")
+
+
 def run_rejected_row_counts(spark: SparkSession, data_dir: str,
                             cfg: AEConfig = DEFAULT_CONFIG):
     """Rows each loader drops, by table and first failed rule."""
@@ -240,6 +248,18 @@ def run_drug_ae_pairs(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAUL
     return reports.drug_ae_pairs(_t(spark, data_dir, cfg).mentions)
 
 
+def run_drug_ae_signals(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Reporting odds ratio of every drug and concept found in the same note."""
+    t = _t(spark, data_dir, cfg)
+    return reports.drug_ae_signals(t.note_times, t.mentions)
+
+
+def run_regimen_event_rates(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Patients per configured drug and their share with a recorded severe event."""
+    t = _t(spark, data_dir, cfg)
+    return reports.regimen_event_rates(t.patients, t.events, cfg)
+
+
 def run_top_pairs(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Notes per drug and concept pair among the most mentioned."""
     return reports.top_pairs(_t(spark, data_dir, cfg).mentions, cfg)
@@ -425,6 +445,24 @@ def run_shap_summary(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT
     return explain.shap_summary(run_shap_values(spark, data_dir, cfg), cfg.top_shap)
 
 
+def run_patient_risk_trajectory(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """The saved model's probability of every note in time order, with that of the visit before."""
+    run, t = _training(spark, data_dir, cfg), _t(spark, data_dir, cfg)
+    if not run.trained:
+        return spark.createDataFrame([], review.TRAJECTORY_SCHEMA)
+    timed = feat.feature_matrix(t.labelled, t.mentions, t.patients, cfg, keep_timestamp=True)
+    return review.risk_trajectory(write_table(review.score_timed(run.pipeline, timed), "timed_scores"), cfg)
+
+
+def run_review_worklist(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Hold-out notes flagged as high risk, with score drivers and recent adverse events."""
+    run, t = _training(spark, data_dir, cfg), _t(spark, data_dir, cfg)
+    if not run.trained:
+        return spark.createDataFrame([], review.WORKLIST_SCHEMA)
+    shap = explain.shap_values(run.pipeline, run.model_path, run.test)
+    return review.worklist(run.scored, run.test, shap, t.note_times, feat.note_history(t.labelled, t.mentions, cfg))
+
+
 def run_risk_batch_run(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """The whole batch run over a data folder; one summary row."""
     return batch.risk_batch_run(spark, data_dir, cfg)

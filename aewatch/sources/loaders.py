@@ -120,7 +120,8 @@ def load_ae_events(raw: DataFrame) -> DataFrame:
                     _optional(raw, "recorded_at", "timestamp").alias("recorded_at")))
 
 
-def _first_failed(rules: list[tuple[str, Column]]) -> Column:
+def first_failed(rules: list[tuple[str, Column]]) -> Column:
+    """Name of the first rule a row fails, null if it passes all."""
     expr = None
     for name, ok in rules:
         expr = F.when(~ok, F.lit(name)) if expr is None else expr.when(~ok, F.lit(name))
@@ -141,7 +142,7 @@ def rejected_row_counts(patients_raw: DataFrame, notes_raw: DataFrame,
         (EVENTS_TABLE, events_raw, event_rules(events_raw)),
     ):
         parts.append(raw.select(F.lit(table).alias("source_table"),
-                                _first_failed(rules).alias("rule")))
+                                first_failed(rules).alias("rule")))
     failed = reduce(DataFrame.unionByName, parts).where(F.col("rule").isNotNull())
     return (failed.groupBy("source_table", "rule")
             .agg(F.count(F.lit(1)).cast("long").alias("n_rows")))

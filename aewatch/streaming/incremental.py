@@ -10,20 +10,20 @@ each micro-batch consumed, so a restart resumes after the last committed batch.
 * :func:`start_labels_upsert` and :func:`start_features_upsert` merge changes
   into a stored table partitioned by a hash bucket of ``patient_id``. Each
   micro-batch (a) appends its validated notes, events and new mentions to
-  state tables under a folder named by the batch id, (b) finds the buckets of
-  the patients it touched, and (c) recomputes only those buckets from the
-  state and overwrites exactly those partitions of the stored table (dynamic
-  partition overwrite). Re-running a batch after a failure rewrites the same
-  folders with the same content, so stops and restarts change nothing; all
-  other partitions are never rewritten.
-
-The stored tables equal the batch jobs over the whole input, because every
-bucket is recomputed with the batch operators from all rows that arrived so
-far for its patients.
+  state tables under a folder named by the batch id, (b) recomputes the rows of
+  the patients it touched from the state, and (c) overwrites exactly their
+  buckets of the stored table (dynamic partition overwrite), copying the stored
+  rows of the buckets' other patients. Re-running a batch after a failure gives
+  the same content, and patients whose stored rows an interrupted write has taken
+  are recomputed too, so stops and restarts change nothing.
+
+The stored tables equal the batch jobs over the whole input, because the rows of
+every patient come from the batch operators over all that arrived for them.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +32,7 @@ from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
 from aewatch.operators import text
-from aewatch.session import ensure_utc
+from aewatch.session import ensure_checkpoint_dir, ensure_utc
 from aewatch.sources import loaders
 
 NOTES_RAW_SCHEMA = ("note_id string, patient_id string, timestamp string, note_text string, "
@@ -106,9 +106,19 @@ class _Merger:
             raise
         return df.where(F.col(BUCKET).isin(buckets)).drop("batch_id")
 
+    def _stored(self, spark: SparkSession, buckets: list[int]) -> DataFrame | None:
+        """The stored rows of some buckets; None before the first write."""
+        try:
+            return spark.read.parquet(self.table).where(F.col(BUCKET).isin(buckets))
+        except AnalysisException as err:
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_utc(spark)
+        ensure_checkpoint_dir(spark)
         batch = batch.persist()
         try:
             raw_notes = batch.where(F.col("kind") == "note").select(
@@ -120,16 +130,24 @@ class _Merger:
             self._append_state(notes, "notes", batch_id)
             self._append_state(events, "events", batch_id)
             self.extra_state(notes, batch_id)
-            touched = (notes.select("patient_id").unionByName(events.select("patient_id"))
-                       .select(patient_bucket(self.n_buckets).alias(BUCKET)).distinct())
-            buckets = sorted(r[0] for r in touched.collect())
+            touched = notes.select("patient_id").unionByName(events.select("patient_id")).distinct().checkpoint()
+            buckets = sorted(r[0] for r in touched.select(patient_bucket(self.n_buckets)).distinct().collect())
         finally:
             batch.unpersist()
         if not buckets:
             return
         all_notes = self._state(spark, "notes", loaders.NOTES_SCHEMA, buckets).drop(BUCKET)
         all_events = self._state(spark, "events", loaders.EVENTS_SCHEMA, buckets).drop(BUCKET)
-        rows = self.recompute(spark, all_notes, all_events, buckets)
+        stored = self._stored(spark, buckets)
+        if stored is None:
+            rows = self.recompute(spark, all_notes, all_events, buckets)
+        else:
+            # Patients whose stored rows an interrupted write has taken are made again as well.
+            lost = all_notes.select("patient_id").distinct().join(stored, "patient_id", "left_anti")
+            again = touched.unionByName(lost).distinct()
+            new = self.recompute(spark, all_notes.join(again, "patient_id", "left_semi"),
+                                 all_events.join(again, "patient_id", "left_semi"), buckets)
+            rows = new.unionByName(stored.join(again, "patient_id", "left_anti").select(new.columns))
         (rows.withColumn(BUCKET, patient_bucket(self.n_buckets)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.table))
 
@@ -145,7 +163,8 @@ class _FeatureMerger(_Merger):
         self._append_state(text.extract_mentions(notes, self.cfg), "mentions", batch_id)
 
     def recompute(self, spark, notes, events, buckets) -> DataFrame:
-        mentions = self._state(spark, "mentions", text.MENTIONS_SCHEMA, buckets).drop(BUCKET)
+        mentions = self._state(spark, "mentions", text.MENTIONS_SCHEMA, buckets).drop(BUCKET).join(
+            notes.select("patient_id").distinct(), "patient_id", "left_semi")
         patients = loaders.load_patients(
             spark.read.parquet(self.patients_dir.rstrip("/")))
         labelled = lab.outcome_labels(notes, events, self.cfg)

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
 from aewatch.operators import text
@@ -90,3 +92,23 @@ def test_label_and_feature_upserts_equal_batch(spark, scratch):
             cols = feat.feature_columns()
         got = incremental.read_stored(spark, f"{base}/table", cols)
         assert _count(got) == _count(want.select(*cols)), name
+
+
+def test_a_late_note_leaves_other_patients_rows_alone(spark, scratch):
+    """A mark put into the stored row of one patient survives a batch of another."""
+    base = os.path.join(scratch, "upsert_untouched")
+    notes, events = _raw(spark)
+    rows = {r.note_id: r for r in notes.collect()}
+    run = lambda: incremental.start_labels_upsert(spark, f"{base}/notes", f"{base}/events", f"{base}/table",
+                                                  f"{base}/state", f"{base}/ck", n_buckets=1).awaitTermination()
+    _land(spark.createDataFrame([rows["n2"], rows["n3"]], notes.schema), f"{base}/notes", "a")
+    _land(events.limit(0), f"{base}/events", "a")
+    run()
+    stored = spark.createDataFrame(spark.read.parquet(f"{base}/table").collect(),
+                                   spark.read.parquet(f"{base}/table").schema)
+    stored.withColumn("note_text", F.when(F.col("patient_id") == "p2", "marked").otherwise(F.col("note_text"))
+                      ).write.mode("overwrite").partitionBy(incremental.BUCKET).parquet(f"{base}/table")
+    _land(spark.createDataFrame([rows["n5"]], notes.schema), f"{base}/notes", "b")
+    run()
+    got = {r.note_id: r.note_text for r in spark.read.parquet(f"{base}/table").collect()}
+    assert got == {"n2": rows["n2"].note_text, "n3": "marked", "n5": rows["n5"].note_text}
