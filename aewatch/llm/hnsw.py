@@ -230,7 +230,8 @@ def search_neighbours(table: DataFrame, queries, key: str = "vec_id", vector: st
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
                                                      names=["query_id", "vec_id", "score"])
 
-    found = stored.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(
+    # Each shard has a partition of its own.
+    found = stored.unionByName(asked).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "asks").mapInArrow(
         answer, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select(
