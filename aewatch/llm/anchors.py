@@ -13,7 +13,7 @@ LENGTH = 100
 PREFIX = 40
 REACH = LENGTH - PREFIX
 # Bytes that are hashed at once; positions take 24 bits.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 24) - 1)
