@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,8 @@ def output_root(spark: SparkSession) -> str:
 
     Taken from ``spark.aewatch.outputDir`` when set, else a sub-folder of the
     cluster's ``spark.checkpoint.dir``, else of the SQL warehouse folder. It
-    depends on settings only, so it stays the same for the whole session.
+    depends on settings only, so it stays the same for the whole session. On a cluster,
+    a warehouse folder on the driver's own disk is refused.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
@@ -29,6 +31,8 @@ def output_root(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/") + "/aewatch"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and urlparse(warehouse).scheme in ("", "file"):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all machines share")
     return warehouse.rstrip("/") + "/aewatch"
 
 
