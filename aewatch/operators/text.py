@@ -345,10 +345,47 @@ def mentions_from_spans(notes: DataFrame, spans: DataFrame,
     holds few spans) and attached with an equi-join; notes without spans give
     no mentions.
     """
-    grouped = (spans.select("note_id", F.struct(
-        F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"),
-        F.when(F.col("label").isin(*cfg.ae_labels), AE).when(F.col("label").isin(*cfg.drug_labels), DRUG)
-        .otherwise(F.col("label").cast("string")).alias("cls")).alias("s"))
-        .groupBy("note_id").agg(F.collect_list("s").alias("_user_spans")))
-    joined = notes.join(grouped, on="note_id", how="inner")
+    joined = notes.join(_spans_by_note(spans, cfg, "_user_spans"), on="note_id", how="inner")
     return _mentions(annotate(joined, cfg, user_spans="_user_spans"), keep_negated=False)
+
+
+def _spans_by_note(spans: DataFrame, cfg: AEConfig, name: str) -> DataFrame:
+    """One row per note with its spans as an array, labels mapped to entity classes."""
+    label = F.col("label").cast("string")
+    return spans.select("note_id", F.struct(
+        F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"),
+        F.when(label.isin(*cfg.ae_labels), AE).when(label.isin(*cfg.drug_labels), DRUG).otherwise(label)
+        .alias("cls")).alias("s")).groupBy("note_id").agg(F.collect_list("s").alias(name))
+
+
+def model_agreement(notes: DataFrame, reviewed: DataFrame, model: DataFrame,
+                    cfg: AEConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How well a user's entity model agrees with reviewed spans, per class and concept.
+
+    Both span tables are as in :func:`mentions_from_spans`; labels outside the configured
+    sets are ignored. Negated adverse events are dropped from both. A model span matches
+    a reviewed one of the same note row, class, start and end.
+    """
+    known = F.col("label").isin(*cfg.ae_labels, *cfg.drug_labels)
+    none = F.array().cast("array<struct<start:int,end:int,cls:string>>")
+    rows = notes.select("note_id", "note_text")
+    for spans, name in ((reviewed, "_reviewed"), (model, "_model")):
+        rows = rows.join(_spans_by_note(spans.where(known), cfg, name), "note_id", "left").withColumn(
+            name, F.coalesce(name, none))
+    for name in ("_reviewed", "_model"):
+        kept = [c for c in rows.columns if c != name]
+        found = F.transform(F.filter("entities", lambda e: ~e["negated"]), lambda e: F.struct(
+            e["start"].alias("start"), e["end"].alias("end"), e["label"].alias("label"), e["concept"].alias("concept")))
+        rows = annotate(rows, cfg, user_spans=name).select(*kept, found.alias(f"{name}_found"))
+    same = lambda a, b: (a["start"] == b["start"]) & (a["end"] == b["end"]) & (a["label"] == b["label"])
+    counted = lambda e, *n: F.struct(e["label"].alias("entity_class"), e["concept"].alias("concept"), *[
+        v.cast("long").alias(c) for c, v in zip(("n_reviewed", "n_model", "n_matched"), n)])
+    one, zero = F.lit(1), F.lit(0)
+    each = rows.select(F.explode(F.concat(
+        F.transform("_reviewed_found", lambda e: counted(e, one, zero, zero)),
+        F.transform("_model_found", lambda e: counted(
+            e, zero, one, F.exists("_reviewed_found", lambda r: same(r, e)))))).alias("e")).select("e.*")
+    sums = each.groupBy("entity_class", "concept").agg(
+        *[F.sum(c).alias(c) for c in ("n_reviewed", "n_model", "n_matched")])
+    share = lambda of: F.coalesce(F.try_divide(F.col("n_matched"), F.col(of)), F.lit(0.0))
+    return sums.select("*", share("n_model").alias("precision"), share("n_reviewed").alias("recall"))

@@ -94,3 +94,16 @@ def test_thousands_of_phrases_change_nothing(spark):
     notes = _notes(spark, "severe nausea on Cisplatin", "zq7 flarp7 today")
     found = {(r.note_id, r.entity_text) for r in text.extract_mentions(notes, cfg).collect()}
     assert {("1", "Other"), ("0", "cisplatin")} <= found and len(found) == 3
+
+
+def test_model_agreement(spark):
+    notes = _notes(spark, "severe nausea on Cisplatin", "no nausea . mild rash", "mild rash").union(
+        _notes(spark, "severe nausea on Cisplatin"))
+    schema = "note_id string, start int, end int, label string"
+    reviewed = spark.createDataFrame([("0", 1, 2, "AE"), ("0", 3, 4, "DRUG"), ("1", 1, 2, "AE"), ("1", 4, 5, "AE")], schema)
+    model = spark.createDataFrame([("0", 1, 2, "SYMPTOM"), ("0", 3, 4, "SYMPTOM"), ("0", 0, 1, "PLACE"),
+                                   ("1", 1, 2, "SYMPTOM"), ("2", 1, 2, "SYMPTOM")], schema)
+    got = {(r.entity_class, r.concept): tuple(r)[2:] for r in text.model_agreement(notes, reviewed, model).collect()}
+    rash = DEFAULT_CONFIG.ae_synonyms.get("rash", "rash")
+    assert got == {("AE", DEFAULT_CONFIG.ae_synonyms["nausea"]): (2, 2, 2, 1.0, 1.0), ("AE", "cisplatin"): (0, 2, 0, 0.0, 0.0),
+                   ("DRUG", "cisplatin"): (2, 0, 0, 0.0, 0.0), ("AE", rash): (1, 1, 0, 0.0, 0.0)}
