@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
-from aewatch.operators import explain, metrics, model, reports, review, splits, text
-from aewatch.plans import batch, training
+from aewatch.operators import explain, metrics, model, reports, review, splits, text, vocabulary
+from aewatch.plans import batch, training, validation
 from aewatch.plans.outputs import write_table
 from aewatch.plans.inputs import Tables
 from aewatch.sources import imports, loaders
@@ -225,6 +225,13 @@ def run_renamed_mentions(spark: SparkSession, data_dir: str, cfg: AEConfig = DEF
     return text.renamed_mentions(_t(spark, data_dir, cfg).mentions)
 
 
+def run_vocabulary_candidates(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG,
+                              min_notes: int = 5):
+    """Recurring phrases the vocabulary lacks, and how often severe events follow them."""
+    t = _t(spark, data_dir, cfg)
+    return vocabulary.candidates(lab.outcome_labels(t.notes, t.events, cfg), cfg, min_notes)
+
+
 # --- reports --------------------------------------------------------------
 
 def run_ae_frequency(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
@@ -463,6 +470,14 @@ def run_review_worklist(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFA
     return review.worklist(run.scored, run.test, shap, t.note_times, feat.note_history(t.labelled, t.mentions, cfg))
 
 
+def run_temporal_validation(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG,
+                            setting: model.Setting = validation.QUARTER_SETTING):
+    """Metrics of each quarter's notes by a model of the notes before it."""
+    t = _t(spark, data_dir, cfg)
+    timed = feat.feature_matrix(t.labelled, t.mentions, t.patients, cfg, keep_timestamp=True)
+    return validation.temporal_validation(write_table(timed, "timed_features"), cfg, setting)
+
+
 def run_risk_batch_run(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """The whole batch run over a data folder; one summary row."""
     return batch.risk_batch_run(spark, data_dir, cfg)
