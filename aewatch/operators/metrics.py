@@ -5,7 +5,7 @@ negatives scoring exactly ``v`` and the running totals ``tp(v)``, ``fp(v)`` of
 rows scoring ``>= v``. Rows collapse to distinct scores with a partial
 aggregation, and the running totals come from :func:`global_index`-style
 ranges, never from a single-task window. Class totals are two numbers read
-back to the driver.
+back to the driver from that table, so the scored rows are evaluated once.
 """
 
 from __future__ import annotations
@@ -77,10 +77,9 @@ def classification_report(scored: DataFrame, cut: float = 0.5) -> DataFrame:
         "row_label", "precision", "recall", "f1", F.col("support").cast("long"))
 
 
-def class_totals(scored: DataFrame) -> tuple[int, int]:
-    """(positives, negatives) of a scored table."""
-    row = scored.agg(F.count_if(F.col("y") == 1).alias("p"),
-                     F.count_if(F.col("y") == 0).alias("n")).first()
+def class_totals(table: DataFrame) -> tuple[int, int]:
+    """(positives, negatives) of a :func:`score_table`."""
+    row = table.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
     return int(row["p"] or 0), int(row["n"] or 0)
 
 
@@ -114,18 +113,14 @@ def _running_sums(indexed: DataFrame, cols: list[str], names: dict[str, str]) ->
 
 def roc_curve(scored: DataFrame) -> DataFrame:
     """ROC points (point_no, threshold, fpr, tpr) with collinear points dropped."""
-    P, N = class_totals(scored)
     table = score_table(scored)
-    cur = table.alias("c")
-    prev = table.select((F.col("idx") + 1).alias("idx"), F.col("tp").alias("tp_prev"),
-                        F.col("fp").alias("fp_prev"))
-    nxt = table.select((F.col("idx") - 1).alias("idx"), F.col("tp").alias("tp_next"),
-                       F.col("fp").alias("fp_next"))
-    j = cur.join(prev, on="idx", how="left").join(nxt, on="idx", how="left")
-    interior = F.col("tp_prev").isNotNull() & F.col("tp_next").isNotNull()
-    collinear = (((F.col("fp_next") - F.col("fp")) == (F.col("fp") - F.col("fp_prev")))
-                 & ((F.col("tp_next") - F.col("tp")) == (F.col("tp") - F.col("tp_prev"))))
-    kept = j.where(~(interior & collinear)).select("idx", "s", "tp", "fp")
+    P, N = class_totals(table)
+    # The step to a point is its own (neg, pos). A point between two equal steps is collinear.
+    following = table.select((F.col("idx") - 1).alias("idx"), F.col("pos").alias("pos_next"),
+                             F.col("neg").alias("neg_next"))
+    collinear = ((F.col("idx") > 0) & F.col("pos_next").eqNullSafe(F.col("pos"))
+                 & F.col("neg_next").eqNullSafe(F.col("neg")))
+    kept = table.join(following, on="idx", how="left").where(~collinear).select("idx", "s", "tp", "fp")
     numbered = global_index(kept, [F.col("idx").asc()], name="k")
 
     def rate(c, total):
@@ -142,18 +137,18 @@ def roc_curve(scored: DataFrame) -> DataFrame:
 
 def roc_auc(scored: DataFrame) -> DataFrame:
     """Trapezoid area under the ROC curve (ties count one half); NULL without both classes."""
-    P, N = class_totals(scored)
+    table = score_table(scored)
+    P, N = class_totals(table)
     if P == 0 or N == 0:
         return scored.sparkSession.createDataFrame([(None,)], "roc_auc double")
-    table = score_table(scored)
     area = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0))
     return table.agg((area / F.lit(float(P) * float(N))).cast("double").alias("roc_auc"))
 
 
 def pr_curve(scored: DataFrame) -> DataFrame:
     """Precision-recall points up to full recall, plus (recall 0, precision 1)."""
-    P, _ = class_totals(scored)
     table = score_table(scored)
+    P, _ = class_totals(table)
     # Keep thresholds from the top down to the first reaching full recall.
     kept = table.where((F.col("tp") - F.col("pos")) < F.lit(P)) if P > 0 else table
     numbered = global_index(kept, [F.col("s").asc()], name="k")
@@ -172,10 +167,10 @@ def pr_curve(scored: DataFrame) -> DataFrame:
 
 def average_precision(scored: DataFrame) -> DataFrame:
     """Step-sum average precision; NULL when there are no positives."""
-    P, _ = class_totals(scored)
+    table = score_table(scored)
+    P, _ = class_totals(table)
     if P == 0:
         return scored.sparkSession.createDataFrame([(None,)], "average_precision double")
-    table = score_table(scored)
     term = (F.col("pos") / F.lit(float(P))) * (F.col("tp") / (F.col("tp") + F.col("fp")))
     return table.agg(F.coalesce(F.sum(term), F.lit(0.0)).cast("double")
                      .alias("average_precision"))
