@@ -12,6 +12,8 @@ existing levels in one scan:
 
 Two levels of the same size are merged into one, so there are never more than
 logarithmically many. All arrays are divided into buckets by the hash of the first bytes.
+Repeats within one task's text are settled there, and only the earliest goes to its bucket, so
+that a passage found in a large share of all texts does not fill one.
 """
 
 from __future__ import annotations
@@ -117,7 +119,11 @@ def sampled_suffixes(pieces: list[tuple[int, int, int, bytes]]) -> np.ndarray:
 
 
 def suffix_array(docs: DataFrame, parts: int) -> DataFrame:
-    """Packed suffixes of ``docs`` (id, text), dealt to buckets by their first bytes."""
+    """Packed suffixes of ``docs`` (id, text), dealt to buckets by their first bytes (kind 1).
+
+    Of equal surroundings among the suffixes held at a time only the earliest is handed on;
+    the bytes that the others cover come as spans by part of the document (kind 2).
+    """
     def sample(batches):
         held, bucket, pieces, size = [], [], [], 0
         for batch in batches:
@@ -130,12 +136,20 @@ def suffix_array(docs: DataFrame, parts: int) -> DataFrame:
                     pieces.append(piece)
                     size += len(piece[3])
             if sum(map(len, held)) > HELD:
-                yield _dealt(np.concatenate(held), np.concatenate(bucket), 1)
+                yield from hand_on(held, bucket)
                 held, bucket = [], []
         if pieces:
             found(pieces, held, bucket)
         if held:
-            yield _dealt(np.concatenate(held), np.concatenate(bucket), 1)
+            yield from hand_on(held, bucket)
+
+    def hand_on(held, bucket):
+        rows, bucket = np.concatenate(held), np.concatenate(bucket)
+        order = _order(rows)
+        rows, first = rows[order], _earliest(rows[order])[1]
+        yield _dealt(rows[first], bucket[order][first], 1)
+        spans = _covered(rows[~first])
+        yield _dealt(spans, _doc_part(spans["doc"], parts), 2)
 
     def found(pieces, held, bucket):
         rows, low = sampled_suffixes(pieces)
@@ -145,16 +159,31 @@ def suffix_array(docs: DataFrame, parts: int) -> DataFrame:
     return docs.mapInArrow(sample, PACKED)
 
 
-def _sorted(rows: np.ndarray) -> np.ndarray:
-    rows = rows[np.lexsort((rows["at"], rows["doc"]))]
-    order = np.argsort(rows["around"], kind="stable")
-    return rows[order[np.argsort(rows["prefix"][order], kind="stable")]]
+def _order(rows: np.ndarray) -> np.ndarray:
+    """By first bytes, then surroundings, then place in the corpus."""
+    order = np.lexsort((rows["at"], rows["doc"]))
+    order = order[np.argsort(rows["around"][order], kind="stable")]
+    return order[np.argsort(rows["prefix"][order], kind="stable")]
+
+
+def _covered(rows: np.ndarray) -> np.ndarray:
+    """The bytes around suffixes whose surroundings occur earlier."""
+    spans = np.empty(len(rows), SPAN)
+    spans["doc"], spans["end"] = rows["doc"], rows["at"] + LENGTH
+    spans["start"] = np.maximum(rows["at"] - REACH, 0)
+    return spans
+
+
+def _suffixes(runs: list[tuple[int, bytes]]) -> np.ndarray:
+    """All suffixes of a bucket in order."""
+    rows = np.concatenate([np.empty(0, SUFFIX), *(_unpack(p, SUFFIX) for kind, p in runs if kind < 2)])
+    return rows[_order(rows)]
 
 
 def _earliest(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which sorted rows start a new prefix, and which are the first with their surroundings."""
-    prefix = np.append(True, rows["prefix"][1:] != rows["prefix"][:-1])
-    return prefix, prefix | np.append(True, rows["around"][1:] != rows["around"][:-1])
+    prefix, around = (np.append(True, rows[f][1:] != rows[f][:-1])[:len(rows)] for f in ("prefix", "around"))
+    return prefix, prefix | around
 
 
 def merge_scan(levels: list[DataFrame], new: DataFrame, parts: int) -> DataFrame:
@@ -164,14 +193,15 @@ def merge_scan(levels: list[DataFrame], new: DataFrame, parts: int) -> DataFrame
     for open suffixes (``start`` is their place, ``end`` holds first and last).
     """
     def scan(batches):
-        for _, runs in _grouped(batches):
-            rows = _sorted(np.concatenate([_unpack(p, SUFFIX) for _, p in runs]))
+        for part, runs in _grouped(batches):
+            settled = [p for kind, p in runs if kind == 2]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(settled), part), pa.int32()), pa.array(np.zeros(len(settled)), pa.int32()),
+                 pa.array(settled, pa.binary())], names=["part", "kind", "packed"])
+            rows = _suffixes(runs)
             prefix, first = _earliest(rows)
             group = np.cumsum(prefix) - 1
-            covered = rows[~first]
-            spans = np.empty(len(covered), SPAN)
-            spans["doc"], spans["end"] = covered["doc"], covered["at"] + LENGTH
-            spans["start"] = np.maximum(covered["at"] - REACH, 0)
+            spans = _covered(rows[~first])
             yield _dealt(spans, _doc_part(spans["doc"], parts), 0)
             several = rows[first & (np.bincount(group, first)[group] > 1)]
             spans = np.empty(len(several), SPAN)
@@ -189,7 +219,7 @@ def merge_levels(levels: list[DataFrame], parts: int) -> DataFrame:
     """One sorted array per bucket; of equal surroundings only the earliest is needed."""
     def merge(batches):
         for part, runs in _grouped(batches):
-            rows = _sorted(np.concatenate([_unpack(p, SUFFIX) for _, p in runs]))
+            rows = _suffixes(runs)
             rows = rows[_earliest(rows)[1]]
             yield _dealt(rows, np.full(len(rows), part), 0)
 
@@ -323,7 +353,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",
         found = merge_scan([level for _, level in levels], array, parts).checkpoint()
         flags = found if flags is None else flags.unionByName(found)
         if high is not None:
-            size, merging = 1, [array]
+            size, merging = 1, [array.where("kind = 1")]
             while levels and levels[-1][0] == size:
                 merging.append(levels.pop()[1])
                 size *= 2

@@ -59,3 +59,14 @@ def test_long_texts_are_sampled_alike_in_pieces(monkeypatch):
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.remove_repeats(rows).count() == 0
+
+
+def test_repeats_within_a_task_are_settled_there(spark):
+    footer = "".join(random.Random(3).choices("abcde ", k=900))
+    rows = spark.range(4_000, numPartitions=2).selectExpr("id", f"concat(id, '{footer}') AS text")
+    shuffled = suffix_dedup.suffix_array(rows, 4).where("kind = 1").selectExpr("sum(length(packed))").first()[0]
+    once = suffix_dedup.suffix_array(rows.limit(1), 4).where("kind = 1").selectExpr("sum(length(packed))").first()[0]
+    # Only the suffixes near the number in front differ between the texts.
+    assert shuffled < 4_000 * once / 4
+    got = suffix_dedup.remove_repeats(rows, key="id")
+    assert got.where("octet_length(kept) > 8").count() == 1
