@@ -13,13 +13,16 @@ existing levels in one scan:
 Two levels of the same size are merged into one, so there are never more than
 logarithmically many. All arrays are divided into buckets by the hash of the first bytes.
 Repeats within one task's text are settled there, and only the earliest goes to its bucket, so
-that a passage found in a large share of all texts does not fill one.
+that a passage found in a large share of all texts does not fill one. First bytes that occur
+in many different surroundings are crowded: a task hands on a few of their suffixes and opens
+the rest itself, and their strings of 100 bytes are dealt one by one by their own hashes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +38,15 @@ BATCH_BYTES = 16 << 30
 PART_BYTES = 16 << 20
 # Suffixes that a task holds before it hands them on.
 HELD = 1 << 20
+# Different surroundings from which on the first bytes of a suffix are crowded.
+CROWD = 64
+# Marks open suffixes of crowded first bytes in the ``end`` of their spans.
+CROWDED = 1 << 16
 
 SUFFIX = np.dtype([("prefix", "<u4"), ("around", "<u8"), ("doc", "<i8"), ("at", "<i4"),
                    ("first", "u1"), ("last", "u1")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
+STRING = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<i4")])
 PACKED = "part int, kind int, packed binary"
 
 
@@ -122,7 +130,9 @@ def suffix_array(docs: DataFrame, parts: int) -> DataFrame:
     """Packed suffixes of ``docs`` (id, text), dealt to buckets by their first bytes (kind 1).
 
     Of equal surroundings among the suffixes held at a time only the earliest is handed on;
-    the bytes that the others cover come as spans by part of the document (kind 2).
+    the bytes that the others cover come as spans by part of the document (kind 2). Of crowded
+    first bytes ``CROWD`` suffixes are handed on, which is enough for their bucket to know
+    them as crowded; the others come as open suffixes by part of the document (kind 3).
     """
     def sample(batches):
         held, bucket, pieces, size = [], [], [], 0
@@ -146,10 +156,19 @@ def suffix_array(docs: DataFrame, parts: int) -> DataFrame:
     def hand_on(held, bucket):
         rows, bucket = np.concatenate(held), np.concatenate(bucket)
         order = _order(rows)
-        rows, first = rows[order], _earliest(rows[order])[1]
-        yield _dealt(rows[first], bucket[order][first], 1)
+        rows, bucket = rows[order], bucket[order]
+        first = _earliest(rows)[1]
         spans = _covered(rows[~first])
         yield _dealt(spans, _doc_part(spans["doc"], parts), 2)
+        rows, bucket = rows[first], bucket[first]
+        order = np.lexsort((bucket, rows["prefix"]))
+        rows, bucket = rows[order], bucket[order]
+        new = np.append(True, (rows["prefix"][1:] != rows["prefix"][:-1]) | (bucket[1:] != bucket[:-1]))[:len(rows)]
+        start = np.flatnonzero(new)
+        few = np.arange(len(rows)) - start[np.cumsum(new) - 1] < CROWD
+        yield _dealt(rows[few], bucket[few], 1)
+        spans = _opened(rows[~few], np.ones(np.count_nonzero(~few), bool))
+        yield _dealt(spans, _doc_part(spans["doc"], parts), 3)
 
     def found(pieces, held, bucket):
         rows, low = sampled_suffixes(pieces)
@@ -174,6 +193,23 @@ def _covered(rows: np.ndarray) -> np.ndarray:
     return spans
 
 
+def _opened(rows: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    """Open suffixes: ``start`` is their place, ``end`` holds first, last and the mark."""
+    spans = np.empty(len(rows), SPAN)
+    spans["doc"], spans["start"] = rows["doc"], rows["at"]
+    spans["end"] = rows["first"].astype(np.int32) * 256 + rows["last"] + crowded * CROWDED
+    return spans
+
+
+def _passed_on(part: int, runs: list[tuple[int, bytes]], kinds: dict[int, int]) -> pa.RecordBatch:
+    """The runs of some kinds as they are, under new kinds."""
+    rows = [(part, kinds[kind], p) for kind, p in runs if kind in kinds]
+    columns = zip(*rows) if rows else ([], [], [])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.binary()))],
+        names=["part", "kind", "packed"])
+
+
 def _suffixes(runs: list[tuple[int, bytes]]) -> np.ndarray:
     """All suffixes of a bucket in order."""
     rows = np.concatenate([np.empty(0, SUFFIX), *(_unpack(p, SUFFIX) for kind, p in runs if kind < 2)])
@@ -190,23 +226,19 @@ def merge_scan(levels: list[DataFrame], new: DataFrame, parts: int) -> DataFrame
     """Compare a new suffix array with itself and all levels.
 
     Gives packed spans by part of the document: kind 0 for bytes that are covered, kind 1
-    for open suffixes (``start`` is their place, ``end`` holds first and last).
+    for open suffixes (see :func:`_opened`).
     """
     def scan(batches):
         for part, runs in _grouped(batches):
-            settled = [p for kind, p in runs if kind == 2]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(settled), part), pa.int32()), pa.array(np.zeros(len(settled)), pa.int32()),
-                 pa.array(settled, pa.binary())], names=["part", "kind", "packed"])
+            yield _passed_on(part, runs, {2: 0, 3: 1})
             rows = _suffixes(runs)
             prefix, first = _earliest(rows)
             group = np.cumsum(prefix) - 1
             spans = _covered(rows[~first])
             yield _dealt(spans, _doc_part(spans["doc"], parts), 0)
-            several = rows[first & (np.bincount(group, first)[group] > 1)]
-            spans = np.empty(len(several), SPAN)
-            spans["doc"], spans["start"] = several["doc"], several["at"]
-            spans["end"] = several["first"].astype(np.int32) * 256 + several["last"]
+            different = np.bincount(group, first)[group]
+            several = first & (different > 1)
+            spans = _opened(rows[several], different[several] >= CROWD)
             yield _dealt(spans, _doc_part(spans["doc"], parts), 1)
 
     runs = new
@@ -258,38 +290,81 @@ def _texts_with_spans(batches) -> Iterator[tuple[int, bytes, np.ndarray]]:
                 continue
             if order is None:
                 order = np.concatenate(spans)
-                order = order[np.lexsort((order["start"], order["doc"]))]
+                order = order[np.lexsort((order["end"], order["start"], order["doc"]))]
                 docs = np.ascontiguousarray(order["doc"])
             doc = int.from_bytes(packed[:8], "little", signed=True)
             a, b = np.searchsorted(docs, doc), np.searchsorted(docs, doc, side="right")
             yield doc, unpress.decompress(packed[8:]), order[a:b]
 
 
-def compare_open(texts: DataFrame, opened: DataFrame, parts: int) -> DataFrame:
-    """Spans of the strings of 100 bytes at open suffixes that also start earlier."""
+def _strings(found: list[tuple[int, int, bytes]]) -> np.ndarray:
+    """All strings of 100 bytes in stretches (doc, start, bytes) of text."""
+    sizes = np.array([len(f[2]) for f in found], np.int64)
+    counts = sizes - LENGTH + 1
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = np.repeat(np.cumsum(sizes) - sizes, counts) + nth
+    rows = np.empty(len(nth), STRING)
+    rows["hash"] = Hashes(np.frombuffer(b"".join(f[2] for f in found), np.uint8)).of(place, place + LENGTH)
+    rows["doc"] = np.repeat(np.array([f[0] for f in found], np.int64), counts)
+    rows["at"] = np.repeat(np.array([f[1] for f in found], np.int64), counts) + nth
+    return rows
+
+
+def _settled(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest of equal strings, and the spans of all others; neighbours share one."""
+    rows = rows[np.lexsort((rows["at"], rows["doc"]))]
+    order = np.argsort(rows["hash"], kind="stable")
+    again = np.zeros(len(rows), bool)
+    again[order[1:]] = rows["hash"][order[1:]] == rows["hash"][order[:-1]]
+    gone = rows[again]
+    new = (gone["doc"][1:] != gone["doc"][:-1]) | (gone["at"][1:] != gone["at"][:-1] + 1)
+    first, last = (gone[np.append(*edge).astype(bool)[:len(gone)]] for edge in ((True, new), (new, True)))
+    spans = np.empty(len(first), SPAN)
+    spans["doc"], spans["start"], spans["end"] = first["doc"], first["at"], last["at"] + LENGTH
+    return rows[~again], spans
+
+
+def open_strings(texts: DataFrame, opened: DataFrame, parts: int) -> DataFrame:
+    """The text around open suffixes, dealt so that equal strings of 100 bytes meet.
+
+    Stretches of text go by the first bytes of their suffix (kind 0). At crowded first bytes
+    each string goes by its own hash (kind 1), after repeats within the task have been
+    settled; these come as spans by part of the document (kind 2).
+    """
     def fetch(batches):
-        held, bucket, size = [], [], 0
+        held, bucket, size, crowd, crowd_size = [], [], 0, [], 0
         for doc, text, spans in _texts_with_spans(batches):
             if not len(spans):
                 continue
-            # Several batches may have found the same suffix open.
-            spans = spans[np.append(True, spans["start"][1:] != spans["start"][:-1])]
-            start = spans["start"] - spans["end"] // 256
+            # Several batches may have found the same suffix open; the last one knows if it is crowded.
+            spans = spans[np.append(spans["start"][1:] != spans["start"][:-1], True)]
+            start = spans["start"] - spans["end"] // 256 % 256
             end = spans["start"] - spans["end"] % 256 + LENGTH
-            for place, a, b in zip(spans["start"].tolist(), start.tolist(), end.tolist()):
+            for place, a, b, many in zip(spans["start"].tolist(), start.tolist(), end.tolist(),
+                                         (spans["end"] >= CROWDED).tolist()):
+                if many:
+                    crowd.append((doc, a, text[a:b]))
+                    crowd_size += b - a
+                    continue
                 # Strings that can be equal have the same bytes at the suffix, hence the same bucket.
-                bucket.append(hash_of(text[place:place + PREFIX]) % parts)
+                bucket.append(crc32(text[place:place + PREFIX]) % parts)
                 held.append(np.array([doc, a, b - a], "<i8").tobytes() + text[a:b])
                 size += b - a
             if size > PART_BYTES:
                 yield rows(held, bucket)
                 held, bucket, size = [], [], 0
+            if crowd_size > CHUNK_BYTES:
+                yield from one_by_one(crowd)
+                crowd, crowd_size = [], 0
         if held:
             yield rows(held, bucket)
+        if crowd:
+            yield from one_by_one(crowd)
 
-    def hash_of(data):
-        from zlib import crc32
-        return crc32(data)
+    def one_by_one(crowd):
+        strings, spans = _settled(_strings(crowd))
+        yield _dealt(strings, (strings["hash"] % np.uint64(parts)).astype(np.int64), 1)
+        yield _dealt(spans, _doc_part(spans["doc"], parts), 2)
 
     def rows(held, bucket):
         order = np.argsort(bucket, kind="stable")
@@ -299,36 +374,26 @@ def compare_open(texts: DataFrame, opened: DataFrame, parts: int) -> DataFrame:
             [pa.array(values, pa.int32()), pa.array(np.zeros(len(values)), pa.int32()),
              pa.array(pieces, pa.binary())], names=["part", "kind", "packed"])
 
+    return _parts(texts.unionByName(opened), parts).mapInArrow(fetch, PACKED)
+
+
+def compare_open(texts: DataFrame, opened: DataFrame, parts: int) -> DataFrame:
+    """Spans of the strings of 100 bytes at open suffixes that also start earlier."""
     def compare(batches):
-        for _, runs in _grouped(batches):
+        for part, runs in _grouped(batches):
+            yield _passed_on(part, runs, {2: 0})
             found = []
-            for _, run in runs:
+            for run in (p for kind, p in runs if kind == 0):
                 at = 0
                 while at < len(run):
                     doc, start, size = np.frombuffer(run, "<i8", 3, at).tolist()
                     found.append((doc, start, run[at + 24:at + 24 + size]))
                     at += 24 + size
-            found.sort(key=lambda f: f[:2])
-            sizes = np.array([len(f[2]) for f in found])
-            counts = sizes - LENGTH + 1
-            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            place = np.repeat(np.cumsum(sizes) - sizes, counts) + nth
-            hashes = Hashes(np.frombuffer(b"".join(f[2] for f in found), np.uint8)).of(place, place + LENGTH)
-            # The strings are in corpus order, so the first of equal ones is the earliest.
-            order = np.argsort(hashes, kind="stable")
-            again = np.zeros(len(order), bool)
-            again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-            source = np.repeat(np.arange(len(found)), counts)
-            first = np.flatnonzero(again & ~np.append(False, again[:-1] & (source[1:] == source[:-1])))
-            last = np.flatnonzero(again & ~np.append(again[1:] & (source[1:] == source[:-1]), False))
-            spans = np.empty(len(first), SPAN)
-            spans["doc"] = np.array([f[0] for f in found])[source[first]]
-            begin = np.array([f[1] for f in found])[source[first]]
-            spans["start"], spans["end"] = begin + nth[first], begin + nth[last] + LENGTH
+            strings = [_strings(found), *(_unpack(p, STRING) for kind, p in runs if kind == 1)]
+            spans = _settled(np.concatenate(strings))[1]
             yield _dealt(spans, _doc_part(spans["doc"], parts), 0)
 
-    fetched = _parts(texts.unionByName(opened), parts).mapInArrow(fetch, PACKED)
-    return _parts(fetched, parts).mapInArrow(compare, PACKED)
+    return _parts(open_strings(texts, opened, parts), parts).mapInArrow(compare, PACKED)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id",

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aewatch.llm import suffix_dedup
 
@@ -70,3 +71,24 @@ def test_repeats_within_a_task_are_settled_there(spark):
     assert shuffled < 4_000 * once / 4
     got = suffix_dedup.remove_repeats(rows, key="id")
     assert got.where("octet_length(kept) > 8").count() == 1
+
+
+@pytest.mark.parametrize("batch_bytes", [1 << 30, 60_000])
+def test_passage_in_many_surroundings_spreads_over_the_buckets(spark, batch_bytes):
+    """A passage that every text holds between bytes of its own; all made up."""
+    draw = random.Random(6)
+    prose = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    passage, edge = prose(130), prose(70)
+    texts = {n: prose(90) + passage + prose(90) + edge + prose(40) for n in range(600)}
+    texts |= {n: texts[n - 600][40:] for n in range(600, 620)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = suffix_dedup.remove_repeats(rows, batch_bytes=batch_bytes, part_bytes=16_000).collect()
+    assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in got} == plain_scan(texts)
+
+    docs, parts = rows.select(F.col("doc_id").alias("id"), "text"), 16
+    array = suffix_dedup.suffix_array(docs, parts)
+    opened = suffix_dedup.merge_scan([], array, parts).where("kind = 1")
+    dealt = suffix_dedup.open_strings(suffix_dedup._packed_texts(docs, parts), opened, parts)
+    for table in (array.where("kind = 1"), dealt.where("kind < 2")):
+        sizes = [r[1] for r in table.groupBy("part").agg(F.sum(F.length("packed"))).collect()]
+        assert len(sizes) == parts and max(sizes) < 2 * sum(sizes) / parts
