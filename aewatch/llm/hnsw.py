@@ -7,8 +7,8 @@ all shards are merged at the end.
 
 Levels are prefixes of one random order, each ``SHRINK`` times smaller than the level
 below. Insertion and search run over many vectors at once, so their inner loops are array
-operations. Inner products become angles by one extra component that gives all
-vectors of a shard the same length.
+operations. Links follow the distance between vectors that one extra component has given
+the same length; the search follows inner products.
 """
 
 from __future__ import annotations
@@ -35,10 +35,20 @@ class Graph:
 
     def __init__(self, vectors: np.ndarray, degree: int = DEGREE, width: int = BUILD_WIDTH, seed: int = 42):
         norms = (vectors.astype(np.float64) ** 2).sum(axis=1)
-        extra = np.sqrt(np.maximum(norms.max(initial=0.0) - norms, 0.0))
         self.order = np.random.default_rng(seed).permutation(len(vectors))
-        scale = math.sqrt(norms.max(initial=0.0)) or 1.0
-        self.points = (np.column_stack([vectors, extra])[self.order] / scale).astype(np.float32)
+        scale = (math.sqrt(np.median(norms)) if len(norms) else 0.0) or 1.0
+        # Squares of longer vectors would not fit; at this length only their direction counts.
+        scales = np.maximum(scale, np.sqrt(norms) / 1e15)
+        norms = norms / scales ** 2
+        most = norms.max(initial=0.0)
+        # The extra component counts from that of a zero vector, so that it stays exact for
+        # ordinary vectors beside a very long one.
+        extra = -norms / np.maximum(np.sqrt(np.maximum(most - norms, 0.0)) + math.sqrt(most), 1e-300)
+        half, one = -(norms + extra ** 2) / 2, np.ones(len(norms))
+        wide = np.column_stack([vectors / scales[:, None], extra, half, one])[self.order]
+        self.points = wide.astype(np.float32)
+        # The product of a point and a place is minus half their squared distance.
+        self.places = self.points[:, [*range(wide.shape[1] - 2), -1, -2]]
         self.degree, self.width = degree, width
         sizes = [len(vectors)]
         while sizes[-1] > 4 * SHRINK:
@@ -54,8 +64,8 @@ class Graph:
         self._link(links, np.arange(done), np.tile(np.arange(done), (done, 1)))
         while done < size:
             new = np.arange(done, min(size, 2 * done, done + BATCH))
-            near = self._descend(self.points[new], self.width, limit=done)
-            together = self.points[new] @ self.points[new].T
+            near = self._descend(self.places[new], self.width, limit=done)
+            together = self.places[new] @ self.points[new].T
             np.fill_diagonal(together, -np.inf)
             most = min(self.degree, len(new) - 1)
             own = np.argpartition(-together, most - 1, axis=1)[:, :most] + done if most > 0 else near[:, :0]
@@ -69,12 +79,11 @@ class Graph:
         """
         candidates = np.sort(np.where(candidates == at[:, None], -1, candidates), axis=1)
         candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
-        near = np.einsum("nd,nkd->nk", self.points[at], self.points[candidates])
+        near = np.einsum("nd,nkd->nk", self.places[at], self.points[candidates])
         near[candidates < 0] = -np.inf
         rank = np.argsort(-near, axis=1, kind="stable")[:, :self.width]
         candidates, near = np.take_along_axis(candidates, rank, 1), np.take_along_axis(near, rank, 1)
-        own = self.points[candidates]
-        between = own @ own.transpose(0, 2, 1)
+        between = self.places[candidates] @ self.points[candidates].transpose(0, 2, 1)
         kept, count = np.zeros(candidates.shape, bool), np.zeros(len(at), int)
         for j in range(candidates.shape[1]):
             clear = ~np.any(kept & (between[:, j] > near[:, j, None]), axis=1)
@@ -90,7 +99,7 @@ class Graph:
         source, target = np.repeat(new, chosen.shape[1]), chosen.ravel()
         source, target = source[target >= 0], target[target >= 0]
         # Links back, the nearest first where many new nodes chose the same one.
-        near = np.einsum("nd,nd->n", self.points[source], self.points[target])
+        near = np.einsum("nd,nd->n", self.places[source], self.points[target])
         order = np.lexsort((-near, target))
         source, target = source[order], target[order]
         nodes, first, counts = np.unique(target, return_index=True, return_counts=True)
@@ -152,7 +161,7 @@ class Graph:
 
     def search(self, queries: np.ndarray, width: int = SEARCH_WIDTH) -> np.ndarray:
         """Row numbers of the ``width`` nearest vectors found per query, padded with -1."""
-        wide = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+        wide = np.column_stack([queries, np.zeros((len(queries), 3))]).astype(np.float32)
         found = [self._descend(wide[at:at + BATCH], width) for at in range(0, len(wide), BATCH)]
         return [np.where(f < 0, -1, self.order[f]) for f in found]
 

@@ -1,6 +1,7 @@
 """Recall and exact scores against brute force."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aewatch.llm import hnsw
@@ -35,6 +36,21 @@ def test_recall_with_clusters_copies_and_lengths(spark):
     assert right / (20 * len(got)) > 0.95
 
 
+@pytest.mark.parametrize("longest", [1.0, 1e3, 1e4, 1e8, 1e25])
+def test_recall_beside_a_very_long_vector(longest):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(4000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[17] *= longest
+    vectors = vectors.astype(np.float32)
+    ids, right = np.arange(len(vectors)), 0
+    asked = ids[::40]
+    query, found, _ = hnsw.Shard(ids, vectors, 20).search(asked, vectors[asked])
+    for q in asked:
+        right += len(set(found[query == q]) & {v for v, _ in brute_force(ids, vectors, q, 20)})
+    assert right / (20 * len(asked)) > 0.95
+
+
 def test_few_vectors(spark):
     rows = [(n, [float(n), 1.0]) for n in range(0, 60, 20)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
