@@ -70,14 +70,36 @@ def _pair_model(tokens: list[str]) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
+def random_strings(seed: int = 42) -> list[str]:
+    """Seeded random strings over common key alphabets."""
+    draw = random.Random(seed)
+    return ["".join(draw.choices(a, k=draw.randint(16, 48)))
+            for a in ALPHABETS for _ in range(RANDOM_STRINGS // len(ALPHABETS))]
+
+
 def train_model(samples: list[tuple[str, bool]], allowed: float = 1e-4) -> RandomnessModel:
     """Fit both Markov models on (token, is_random) samples.
 
     The cut leaves at most the share ``allowed`` of the long ordinary samples above
-    it and is never below 0.
+    it and is never below 0. Samples labelled ordinary can hold keys that no pattern knows:
+    those that score like random strings count neither for the fit nor for the cut, so that
+    many such keys do not hide each other. They are left out until none is found any more.
     """
+    chance = _pair_model([t for t, label in samples if label])
     ordinary = [t for t, label in samples if not label]
-    ratio = _pair_model([t for t, label in samples if label]) - _pair_model(ordinary)
+    # Strings that no model has learnt from show how random ones score.
+    made = [t for t in random_strings(seed=43) if CANDIDATE.fullmatch(t)]
+    while True:
+        kept = []
+        # Each half is judged by a model of the other, as a key looks ordinary to its own.
+        for own, other in ((ordinary[::2], ordinary[1::2]), (ordinary[1::2], ordinary[::2])):
+            judge = RandomnessModel(chance - _pair_model(other), 0.0)
+            least = max(0.0, sorted(map(judge.score, made))[len(made) // 1000])
+            kept += [t for t in own if len(t) < 12 or judge.score(t) < least]
+        if len(kept) == len(ordinary):
+            break
+        ordinary = kept
+    ratio = chance - _pair_model(ordinary)
     model = RandomnessModel(ratio, 0.0)
     long = sorted((model.score(t) for t in ordinary if len(t) >= 12), reverse=True)
     above = long[min(len(long) - 1, math.floor(allowed * len(long)))] if long else 0.0
@@ -111,10 +133,7 @@ def labelled_tokens(docs: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS
     found = (picked.select(F.explode(struct_udf("tokens array<string>", start)(F.col(text))["tokens"])
                            .alias("token")).distinct()
              .orderBy(F.xxhash64("token"), "token").limit(tokens).collect())
-    draw = random.Random(seed)
-    made = ["".join(draw.choices(a, k=draw.randint(16, 48)))
-            for a in ALPHABETS for _ in range(RANDOM_STRINGS // len(ALPHABETS))]
-    return [(r[0][1:], r[0][0] == "1") for r in found] + [(t, True) for t in made]
+    return [(r[0][1:], r[0][0] == "1") for r in found] + [(t, True) for t in random_strings(seed)]
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text",

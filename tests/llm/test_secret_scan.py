@@ -24,6 +24,14 @@ def test_model_separates_unseen_tokens():
     assert right / len(unseen) > 0.99
 
 
+def test_unlabelled_keys_do_not_hide_each_other():
+    draw = random.Random(5)
+    keys = ["".join(draw.choices(scan.ALPHABETS[0], k=40)) for _ in range(400)]
+    model = scan.train_model(made_up(1) + [(k, False) for k in keys[:200]])
+    assert sum(map(model.is_random, keys)) > 0.99 * len(keys)
+    assert not any(model.is_random(t) for t, label in made_up(2) if not label)
+
+
 def test_patterns():
     text = "PASSWORD: token=abcdef x api_key = 'abc' AKIA" + "A1" * 8 + " " + "0f" * 12 + " passwd:ſecret99"
     found = [(scan.KINDS[k], text[s:e]) for s, k, e in sorted(scan.base_spans(text))]
