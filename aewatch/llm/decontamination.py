@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aewatch.llm.arrow import struct_udf
+from aewatch.session import ensure_checkpoint_dir
 
 WINDOW = 13
 SHINGLE = 3
@@ -191,36 +192,42 @@ def _scan_block(docs: DataFrame, index: WindowIndex, text: str, into: str) -> Da
     return docs.withColumn(into, struct_udf(kind, start)(F.col(text)))
 
 
-def match_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id",
-                    into: str = "overlap", window: int = WINDOW,
-                    block_words: int = BLOCK_WORDS) -> DataFrame:
+def match_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "overlap",
+                    window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Add ``into``: struct<n_words, n_hit, items> to every row of ``docs``.
 
     ``benchmark`` has item_id and text. A word is hit if any occurrence of a window
     covers it; ``items`` are the ids, as sorted strings, of items with an occurring
     window. Items with fewer than ``window`` words are one window, those without
     words and those without an id none. Rows that repeat an item count once. Null
-    documents have no words. With more than one block, ``key`` must be unique.
+    documents have no words.
     """
     items = benchmark.where(F.col("item_id").isNotNull()).select(
         F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] / 4
     blocks = max(1, math.ceil(size / block_words))
+    if blocks > 1:
+        # The results of the blocks meet again by row, as ids can be missing or repeated.
+        ensure_checkpoint_dir(docs.sparkSession)
+        numbered = docs.drop(into).select(F.monotonically_increasing_id().alias("row"),
+                                          F.struct("*").alias("doc")).checkpoint()
+        texts = numbered.select("row", F.col("doc")[text].alias("text"))
     scans = []
     for b in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
-        scans.append(_scan_block(docs, build_index([tuple(r) for r in rows], window), text, into))
+        index = build_index([tuple(r) for r in rows], window)
+        scans.append(_scan_block(texts, index, "text", "found").select("row", "found") if blocks > 1
+                     else _scan_block(docs, index, text, into))
     out = scans[0]
     if blocks > 1:
-        others = scans[0].select(key, into)
         for s in scans[1:]:
-            others = others.unionByName(s.select(key, into))
-        merged = others.groupBy(key).agg(F.struct(
-            F.max(f"{into}.n_words").alias("n_words"),
-            F.array_sort(F.flatten(F.collect_list(f"{into}.spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list(f"{into}.items")))).alias("items"),
-        ).alias(into))
-        out = docs.drop(into).join(merged, key)
+            out = out.unionByName(s)
+        merged = out.groupBy("row").agg(F.struct(
+            F.max("found.n_words").alias("n_words"),
+            F.array_sort(F.flatten(F.collect_list("found.spans"))).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("found.items")))).alias("items"),
+        ).alias("found"))
+        out = numbered.join(merged, "row").select("doc.*", F.col("found").alias(into))
     covered = F.aggregate(
         F.col(into)["spans"], F.struct(F.lit(0).alias("hit"), F.lit(0).alias("reach")),
         lambda a, s: F.struct(

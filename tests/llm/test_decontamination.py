@@ -45,3 +45,15 @@ def test_empty_benchmark(spark):
     none = spark.createDataFrame([], "item_id string, text string")
     row = dec.match_benchmark(docs, none).first()
     assert tuple(row.overlap) == (2, 0, [])
+
+
+def test_missing_and_repeated_ids_in_several_blocks(spark):
+    docs = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "x y z"), (7, "x y z"), (None, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(f"i{n}", t) for n, t in enumerate(["a b c", "d e f", "p q r", "s t u"])],
+                                  "item_id string, text string")
+    for block_words in (1_000_000, 1):
+        rows = dec.match_benchmark(frame, bench, window=3, block_words=block_words).collect()
+        got = sorted(((r.doc_id, r.text, r.overlap.n_hit, r.overlap["items"]) for r in rows), key=str)
+        assert got == sorted(((d, t, 6 if t and "a" in t else 0, ["i0", "i1"] if t and "a" in t else [])
+                              for d, t in docs), key=str)
