@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from aewatch.llm import byte_bpe, decontamination, secret_scan, simhash, toxicity
 from aewatch.plans.outputs import write_table
+from aewatch.session import ensure_checkpoint_dir
 
 TOXIC_FROM = 0.5
 
@@ -29,10 +30,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group: that with the smallest id, if any has one.
+
+    Ids can be missing or repeated, so rows are told apart by a number of their own.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    groups = simhash.near_duplicates(rows, key="_row", shingle_words=3, max_bits=3)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -39,3 +39,13 @@ def test_stages(spark, tmp_path):
     assert "hunter2" not in text.text and text.n_chars == len(text.text)
     tokens = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in tokens} == seen[3] and all(r.round_trip and r.n_tokens == len(r.ids) for r in tokens)
+
+
+def test_one_document_of_each_group_stays(spark):
+    """Rows that repeat an id or have none are made up for the test."""
+    draw = random.Random(9)
+    a, b, c, d = (" ".join("".join(draw.choices("abdeilnorstu", k=6)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, a), (5, a), (None, a), (None, b), (None, b), (2, c), (2, d), (3, d)]
+    docs = spark.createDataFrame([(k, t, "en", None, len(t)) for k, t in rows], COLUMNS).repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(1, a), (None, b), (2, c), (2, d)], key=str)
