@@ -11,16 +11,21 @@ from __future__ import annotations
 import numpy as np
 
 
+def column_cuts(x: np.ndarray, categorical: int, bins: int) -> list[np.ndarray | None]:
+    """Upper bin edges of each column; None for ``categorical``, which holds category codes."""
+    return [None if j == categorical else
+            np.unique(np.quantile(x[:, j], np.linspace(0, 1, bins + 1)[1:-1], method="lower"))
+            for j in range(x.shape[1])]
+
+
+def apply_cuts(x: np.ndarray, cuts: list[np.ndarray | None]) -> np.ndarray:
+    return np.column_stack([x[:, j].astype(np.int64) if c is None else np.searchsorted(c, x[:, j], side="left")
+                            for j, c in enumerate(cuts)])
+
+
 def bin_columns(x: np.ndarray, categorical: int, bins: int) -> np.ndarray:
     """Bin numbers below ``bins``; column ``categorical`` holds category codes already."""
-    out = np.empty(x.shape, np.int64)
-    for j in range(x.shape[1]):
-        if j == categorical:
-            out[:, j] = x[:, j]
-        else:
-            cuts = np.unique(np.quantile(x[:, j], np.linspace(0, 1, bins + 1)[1:-1], method="lower"))
-            out[:, j] = np.searchsorted(cuts, x[:, j], side="left")
-    return out
+    return apply_cuts(x, column_cuts(x, categorical, bins))
 
 
 def average_precision(y: np.ndarray, score: np.ndarray) -> float:
@@ -35,8 +40,11 @@ def average_precision(y: np.ndarray, score: np.ndarray) -> float:
 
 def _grow(binned: np.ndarray, bins: int, categorical: int, target: np.ndarray, weight: np.ndarray,
           depth: int, feature_share: float, min_gain: float, min_rows: int,
-          draw: np.random.Generator) -> np.ndarray:
-    """Value of the leaf that each row falls into; rows of weight 0 are only routed."""
+          draw: np.random.Generator, levels: list) -> np.ndarray:
+    """Value of the leaf that each row falls into; rows of weight 0 are only routed.
+
+    The tree is added to ``levels``, for :func:`tree_values`.
+    """
     rows, columns = binned.shape
     node, value = np.zeros(rows, np.int64), np.zeros(rows)
     active = np.arange(rows)
@@ -49,6 +57,7 @@ def _grow(binned: np.ndarray, bins: int, categorical: int, target: np.ndarray, w
         total = np.bincount(at, w, nodes)
         mean = sums / np.maximum(total, 1e-12)
         value[active] = np.where(total[at] > 0, mean[at], value[active])
+        levels.append((mean, total > 0, None))
         if level == depth:
             break
         flat = (at[:, None] * (columns * bins) + cell[active]).ravel()
@@ -81,18 +90,51 @@ def _grow(binned: np.ndarray, bins: int, categorical: int, target: np.ndarray, w
         bin_ = binned[active, column[at]]
         bin_ = np.where(column[at] == categorical, rank[at, bin_], bin_)
         children = np.cumsum(split) - 1
+        levels[-1] = (mean, total > 0, (split, column.astype(np.int16), cut.astype(np.int16), rank.astype(np.int16),
+                                        children))
         node[active] = 2 * children[at] + (bin_ > cut[at])
         nodes = 2 * int(split.sum())
     return value
 
 
+def tree_values(binned: np.ndarray, categorical: int, levels: list) -> np.ndarray:
+    """Value of the leaf of a grown tree that each row falls into."""
+    node, value, active = np.zeros(len(binned), np.int64), np.zeros(len(binned)), np.arange(len(binned))
+    for mean, known, splits in levels:
+        at = node[active]
+        value[active] = np.where(known[at], mean[at], value[active])
+        if splits is None:
+            break
+        split, column, cut, rank, children = splits
+        active, at = active[split[at]], at[split[at]]
+        bin_ = binned[active, column[at]]
+        bin_ = np.where(column[at] == categorical, rank[at, bin_], bin_)
+        node[active] = 2 * children[at] + (bin_ > cut[at])
+    return value
+
+
+def model_scores(binned: np.ndarray, categorical: int, learning_rate: float, trees: list) -> np.ndarray:
+    """Tree sums of any rows, as :func:`boosted_scores` gives them for its own."""
+    total = tree_values(binned, categorical, trees[0])
+    for levels in trees[1:]:
+        total = total + learning_rate * tree_values(binned, categorical, levels)
+    return total
+
+
 def boosted_scores(binned: np.ndarray, bins: int, categorical: int, label: np.ndarray, weight: np.ndarray,
                    n_trees: int, learning_rate: float, depth: int, feature_share: float, row_share: float,
-                   min_gain: float, min_rows: int, seed: int) -> np.ndarray:
-    """Tree sums of all rows after training on those with a positive ``weight``."""
+                   min_gain: float, min_rows: int, seed: int, trees: list | None = None) -> np.ndarray:
+    """Tree sums of all rows after training on those with a positive ``weight``.
+
+    The grown trees are added to ``trees``, if given.
+    """
+    trees = [] if trees is None else trees
     draw, sign = np.random.default_rng(seed), 2.0 * label - 1.0
-    grow = lambda target, w: _grow(binned, bins, categorical, target, w, depth, feature_share, min_gain,
-                                   min_rows, draw)
+
+    def grow(target, w):
+        trees.append([])
+        return _grow(binned, bins, categorical, target, w, depth, feature_share, min_gain, min_rows, draw, trees[-1])
+
     bag = lambda: weight * (draw.random(len(label)) < row_share) if row_share < 1 else weight
     total = grow(sign, bag())
     for _ in range(n_trees - 1):

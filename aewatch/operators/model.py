@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aewatch.config import DEFAULT_CONFIG, AEConfig
-from aewatch.operators import boosting
+from aewatch.operators import boosting, metrics
 from aewatch.operators import features as feat
 
 # Executors unpickle the learner by value, without this package on their path.
@@ -197,16 +197,42 @@ def _cached(df: DataFrame) -> DataFrame:
 
 
 def _search_matrix(train: DataFrame, folds: DataFrame, cfg: AEConfig, prep: Prepared):
-    """(vectors, labels, weights, folds) of at most about ``cfg.search_rows`` training rows."""
+    """(vectors, labels, weights, folds) of at most about ``cfg.search_rows`` training rows, and
+    all rows (x, _label, fold) if those are only a sample."""
     total = train.count()
     rows = assemble(prep, train).join(folds, on="patient_id", how="inner")
+    everything = None
     if total > cfg.search_rows:
+        everything = rows.select(vector_to_array(VECTOR).alias("x"), "_label", "fold")
         share = int(cfg.search_rows / total * (1 << 30))
         rows = rows.where(F.pmod(F.xxhash64("patient_id", "note_id"), F.lit(1 << 30)) < share)
     got = (rows.select("patient_id", "note_id", vector_to_array(VECTOR).alias("x"), "_label", WEIGHT, "fold")
            .orderBy("patient_id", "note_id", "_label", "x").toPandas())
     return (np.vstack(got["x"].to_numpy()), got["_label"].to_numpy(), got[WEIGHT].to_numpy(),
-            got["fold"].to_numpy())
+            got["fold"].to_numpy(), everything)
+
+
+def held_out_precision(rows: DataFrame, cuts: list, models: dict[int, list[tuple]]) -> list[tuple[int, float]]:
+    """(setting_no, average precision) of each model over all ``rows`` (x, _label, fold) of its fold.
+
+    ``models`` holds (setting_no, learning rate, trees) by the fold that was held out.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((cuts, models))
+    apply_cuts, scores_of = boosting.apply_cuts, boosting.model_scores
+
+    def scored(batches):
+        import pandas as pd
+        cuts, models = shared.value
+        for batch in batches:
+            for fold, part in batch.groupby("fold"):
+                binned = apply_cuts(np.vstack(part["x"].to_numpy()), cuts)
+                for no, rate, trees in models.get(int(fold), []):
+                    yield pd.DataFrame({"setting_no": no, "fold": int(fold), "y": part["_label"].astype(int),
+                                        "s": scores_of(binned, len(cuts) - 1, rate, trees)})
+
+    table = rows.mapInPandas(scored, "setting_no int, fold int, y int, s double")
+    found = metrics.average_precision_by(table, ["setting_no", "fold"]).collect()
+    return [(r["setting_no"], r["average_precision"]) for r in found]
 
 
 def random_search(train: DataFrame, folds: DataFrame, cfg: AEConfig = DEFAULT_CONFIG,
@@ -216,13 +242,14 @@ def random_search(train: DataFrame, folds: DataFrame, cfg: AEConfig = DEFAULT_CO
     ``train`` holds feature rows, ``folds`` (patient_id, fold). The binned training rows
     are broadcast, and each (setting, fold) model is one task that trains on the other
     folds' rows and scores its own. ``cfg.search_rows`` bounds the broadcast: of more
-    rows, a fixed sample serves the search, while the refit uses them all.
+    rows, a fixed sample serves to fit, and every row of the held-out folds is scored.
     """
     prep = prep or prepare(train, cfg)
-    x, label, weight, fold = _search_matrix(train, folds, cfg, prep)
+    x, label, weight, fold, everything = _search_matrix(train, folds, cfg, prep)
     settings, fold_ids = draw_settings(cfg), sorted(set(fold.tolist()))
     spark, categorical, bins = train.sparkSession, x.shape[1] - 1, prep.max_bins
-    shared = spark.sparkContext.broadcast((boosting.bin_columns(x, categorical, bins), label, weight, fold))
+    cuts, sampled = boosting.column_cuts(x, categorical, bins), everything is not None
+    shared = spark.sparkContext.broadcast((boosting.apply_cuts(x, cuts), label, weight, fold))
     scores_of, precision_of = boosting.boosted_scores, boosting.average_precision
     tasks = [(s.setting_no, int(f), s.n_trees, s.learning_rate, s.tree_depth(), s.feature_share, s.row_share,
               s.min_gain(), s.min_rows()) for s in settings for f in fold_ids]
@@ -234,10 +261,16 @@ def random_search(train: DataFrame, folds: DataFrame, cfg: AEConfig = DEFAULT_CO
         binned, y, w, own = shared.value
         setting, held, *options = task
         out = own == held
-        sums = scores_of(binned, bins, categorical, y, np.where(out, 0.0, w), *options, seed + held)
-        return setting, precision_of(y[out], sums[out])
+        trees = []
+        sums = scores_of(binned, bins, categorical, y, np.where(out, 0.0, w), *options, seed + held, trees)
+        return (held, (setting, options[1], trees)) if sampled else (setting, precision_of(y[out], sums[out]))
 
     fits = spark.sparkContext.parallelize(tasks, len(tasks)).map(fit).collect()
+    if sampled:
+        models: dict[int, list[tuple]] = {}
+        for held, fitted in fits:
+            models.setdefault(held, []).append(fitted)
+        fits = held_out_precision(everything, cuts, models)
     by_setting: dict[int, list[float]] = {}
     for no, ap in sorted(fits):
         by_setting.setdefault(no, []).append(ap)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import itertools
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from aewatch.operators import boosting, metrics
+from aewatch.config import DEFAULT_CONFIG
+from aewatch.operators import boosting, features, metrics, model
 
 
 def made_up_rows(n: int = 600):
@@ -64,3 +66,35 @@ def test_average_precision_equals_the_metric_job(spark):
     table = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, s)], "y int, s double")
     assert boosting.average_precision(y, s) == pytest.approx(metrics.average_precision(table).first()[0])
     assert boosting.average_precision(np.zeros(3), np.ones(3)) == 0
+
+
+def test_search_scores_every_held_out_row(spark):
+    """Models fitted on a sample are judged by all rows of their fold."""
+    x, y = made_up_rows()
+    fold, cuts = np.arange(len(y)) % 2, boosting.column_cuts(x, 2, 32)
+    binned, few, models, want = boosting.apply_cuts(x, cuts), np.arange(len(y)) < 200, {0: [], 1: []}, []
+    for no, held in itertools.product((1, 2), (0, 1)):
+        trees = []
+        sums = boosting.boosted_scores(binned, 32, 2, y, np.where(few & (fold != held), 1.0, 0.0),
+                                       5 * no, 0.1, 3, 0.7, 0.8, 0.0, 2, 4, trees)
+        assert np.allclose(boosting.model_scores(binned, 2, 0.1, trees), sums)
+        models[held].append((no, 0.1, trees))
+        want.append((no, boosting.average_precision(y[fold == held], sums[fold == held])))
+    rows = spark.createDataFrame([(r.tolist(), float(c), int(f)) for r, c, f in zip(x, y, fold)],
+                                 "x array<double>, _label double, fold int")
+    got = model.held_out_precision(rows, cuts, models)
+    assert np.allclose(sorted(got), sorted(want))
+
+
+def test_search_on_more_rows_than_it_fits(spark):
+    x, y = made_up_rows()
+    cfg = dataclasses.replace(DEFAULT_CONFIG, n_search=2, search_rows=300,
+                              search_space={**DEFAULT_CONFIG.search_space, "n_trees": (3, 4)})
+    names = features.numeric_feature_columns(cfg)
+    train = spark.createDataFrame(
+        [(str(n), str(n), int(c), "ab"[n % 2], *(float(r[j % 3]) for j in range(len(names))))
+         for n, (r, c) in enumerate(zip(x, y))],
+        "note_id string, patient_id string, target int, cancer_type string, " + ", ".join(f"{c} double" for c in names))
+    folds = train.selectExpr("patient_id", "cast(patient_id AS int) % 3 AS fold")
+    found = model.random_search(train, folds, cfg).collect()
+    assert len(found) == 2 and all(0.5 < r["mean_ap"] <= 1 for r in found)
