@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # Texts are gathered up to this many characters; a longer text is a block of its own.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
+# The end of a token is one number: its text's place in the block, then the byte within the text.
+END_BITS = 40
 
 TEXT_COLUMNS = "id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>"
 BLOCK_SCHEMA = f"{TEXT_COLUMNS}, a array<int>, b array<int>, n array<long>, pair array<int>"
@@ -77,7 +80,8 @@ class Side:
         # Sums over the block, less what the earlier texts add to them.
         ends = np.concatenate([[0], pc.cumulative_sum(sizes.take(self.ids)).to_numpy()])
         self.starts = ends[np.concatenate([[0], np.cumsum(self.counts)])]
-        self.ends = pc.subtract(pa.array(ends[1:]), pa.array(self.starts[:-1]).take(self.text))
+        within = pc.subtract(pa.array(ends[1:]), pa.array(self.starts[:-1]).take(self.text))
+        self.ends = pc.add(pc.shift_left(self.text.cast(pa.int64()), END_BITS), within)
         self.joined = token_bytes.take(self.ids)
 
     def spells(self, texts: list[bytes]) -> list[bool]:
@@ -117,13 +121,11 @@ class Aligner:
     def align(self, ids: list, texts: list[str | None]) -> tuple:
         """One row of ``BLOCK_SCHEMA``: values per text, linked id pairs with counts, and the pair of each link."""
         a, b = self.sides(texts)
-        table = lambda side, name: pa.table({
-            "text": side.text, "end": side.ends, name: side.ids, f"{name}_at": np.arange(len(side.ids))})
-        cuts = table(a, "a").join(table(b, "b"), ["text", "end"], join_type="full outer", use_threads=False)
-        cuts = cuts.sort_by([("text", "ascending"), ("end", "ascending")]).combine_chunks()
-        both = cuts.filter(pc.and_(cuts["a"].is_valid(), cuts["b"].is_valid()))
-        groups = np.bincount(both["text"].to_numpy(), minlength=len(texts))
-        links = np.bincount(cuts["text"].to_numpy(), minlength=len(texts))
+        table = lambda side, name: pa.table({"end": side.ends, f"{name}_at": np.arange(len(side.ids), dtype=np.int32)})
+        cuts = table(a, "a").join(table(b, "b"), "end", join_type="full outer", use_threads=False)
+        cuts = cuts.take(pc.sort_indices(cuts["end"])).combine_chunks()
+        both = cuts.filter(pc.and_(cuts["a_at"].is_valid(), cuts["b_at"].is_valid()))
+        groups, links = (np.bincount(t["end"].to_numpy() >> END_BITS, minlength=len(texts)) for t in (both, cuts))
 
         spelled = [pc.binary_join(pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], both[f"{name}_at"].to_numpy() + 1]), pa.int32()),
@@ -132,7 +134,8 @@ class Aligner:
         digests = [hashlib.sha256(line.encode()).hexdigest() if line else "" for line in lines]
 
         # Up to the next cut of its own side, a stretch belongs to the token that ends there.
-        linked = [pc.fill_null_backward(cuts[c]).cast(pa.int64()) for c in ("a", "b")]
+        linked = [side.ids.take(pc.fill_null_backward(cuts[f"{name}_at"])).cast(pa.int64())
+                  for name, side in (("a", a), ("b", b))]
         code = pc.add(pc.shift_left(linked[0], 32), linked[1]).combine_chunks()
         pairs = pc.dictionary_encode(code) if len(code) else pa.DictionaryArray.from_arrays(
             pa.array([], pa.int32()), pa.array([], pa.int64()))
@@ -143,6 +146,12 @@ class Aligner:
                 counted["pair_count"].to_numpy(), pairs.indices)
 
 
+@lru_cache(maxsize=1)
+def _aligner(shared) -> Aligner:
+    """The aligner for broadcast vocabularies; a worker process keeps it for its next tasks."""
+    return Aligner(*shared.value)
+
+
 def _blocks(batches, block_chars: int):
     """(ids, texts) of consecutive rows with up to ``block_chars`` characters."""
     ids, texts, size = [], [], 0
@@ -172,12 +181,11 @@ def align_tokens(docs: DataFrame, ranks: dict[bytes, int], model: bytes, text: s
     that are null or empty, or that a tokenizer does not give back byte by byte, have zeros and an empty
     digest. Rows that repeat a key or a text stay and count each time. Other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((ranks, model))
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, model))
     kinds = to_arrow_type(StructType.fromDDL(BLOCK_SCHEMA))
 
     def align(batches):
-        aligner = Aligner(*shared.value)
+        aligner = _aligner(shared)
         for ids, texts in _blocks(batches, block_chars):
             columns = [pa.array([value], field.type) for value, field in zip(aligner.align(ids, texts), kinds)]
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(list(kinds)))
