@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,7 @@ BLOCK_CHARS = 1 << 19
 END_BITS = 40
 
 TEXT_COLUMNS = "id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>"
-BLOCK_SCHEMA = f"{TEXT_COLUMNS}, a array<int>, b array<int>, n array<long>, pair array<int>"
+BLOCK_SCHEMA = f"{TEXT_COLUMNS}, a array<int>, b array<int>, n array<long>, pair binary"
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -73,23 +72,27 @@ def _by_text(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
 class Side:
     """One tokenizer's tokens of a block of texts."""
 
-    def __init__(self, tokens: list[list[int]], token_bytes: pa.Array, sizes: pa.Array):
-        lists = pa.array(tokens, pa.list_(pa.int32()))
-        self.ids, self.text = pc.list_flatten(lists), pc.list_parent_indices(lists)
-        self.counts = pc.list_value_length(lists).to_numpy().astype(np.int64)
+    def __init__(self, tokens: pa.ListArray, token_bytes: pa.Array, sizes: pa.Array):
+        self.ids, self.text = pc.list_flatten(tokens), pc.list_parent_indices(tokens)
+        self.counts = pc.list_value_length(tokens).to_numpy().astype(np.int64)
         # Sums over the block, less what the earlier texts add to them.
         ends = np.concatenate([[0], pc.cumulative_sum(sizes.take(self.ids)).to_numpy()])
         self.starts = ends[np.concatenate([[0], np.cumsum(self.counts)])]
         within = pc.subtract(pa.array(ends[1:]), pa.array(self.starts[:-1]).take(self.text))
         self.ends = pc.add(pc.shift_left(self.text.cast(pa.int64()), END_BITS), within)
-        self.joined = token_bytes.take(self.ids)
+        self.token_bytes, self.sizes = token_bytes, sizes
 
-    def spells(self, texts: list[bytes]) -> list[bool]:
+    def spells(self, texts: list[bytes]) -> np.ndarray:
         """Whether the tokens of each text add up to its very bytes."""
-        joined = self.joined.buffers()[2]
+        joined = self.token_bytes.take(self.ids).buffers()[2]
         # Arrow shows its bytes as signed numbers, which never equal those above 127 of a text.
         data = b"" if joined is None else memoryview(joined).cast("B")
-        return [data[a:b] == text for a, b, text in zip(self.starts[:-1], self.starts[1:], texts)]
+        return np.array([data[a:b] == text for a, b, text in zip(self.starts[:-1], self.starts[1:], texts)], bool)
+
+    def only(self, kept: np.ndarray) -> Side:
+        """The same side with no tokens for the other texts."""
+        ids = self.ids.filter(pa.array(kept).take(self.text))
+        return Side(_by_text(ids, self.counts * kept), self.token_bytes, self.sizes)
 
 
 class Aligner:
@@ -108,15 +111,12 @@ class Aligner:
     def sides(self, texts: list[str | None]) -> tuple[Side, Side]:
         """Tokens of all texts; none for texts that are empty or that a tokenizer alters."""
         spoken = [" " + t if t else "" for t in texts]
-        a = [self.codec.encode(t) for t in spoken]
-        b = [self.pieces.encode(t, num_threads=1) if t else [] for t in texts]
+        lists = lambda encode, texts: pa.array([encode(t) if t else [] for t in texts], pa.list_(pa.int32()))
+        a = Side(lists(self.codec.encode, spoken), self.bytes_a, self.sizes_a)
+        b = Side(lists(self.pieces.encode, texts), self.bytes_b, self.sizes_b)
         whole = [t.encode() for t in spoken]
-        first, second = Side(a, self.bytes_a, self.sizes_a), Side(b, self.bytes_b, self.sizes_b)
-        kept = [x and y for x, y in zip(first.spells(whole), second.spells(whole))]
-        if all(kept):
-            return first, second
-        return tuple(Side([t if k else [] for t, k in zip(tokens, kept)], *known) for tokens, known in (
-            (a, (self.bytes_a, self.sizes_a)), (b, (self.bytes_b, self.sizes_b))))
+        kept = a.spells(whole) & b.spells(whole)
+        return (a, b) if kept.all() else (a.only(kept), b.only(kept))
 
     def align(self, ids: list, texts: list[str | None]) -> tuple:
         """One row of ``BLOCK_SCHEMA``: values per text, linked id pairs with counts, and the pair of each link."""
@@ -143,13 +143,23 @@ class Aligner:
             [("pair", "count")]).sort_by("pair")
         known = pairs.dictionary.to_numpy()
         return (ids, a.counts, b.counts, groups, links, digests, known >> 32, known & 0xFFFFFFFF,
-                counted["pair_count"].to_numpy(), pairs.indices)
+                counted["pair_count"].to_numpy(), pairs.indices.to_numpy().astype(_number_type(len(known))).tobytes())
+
+
+def _number_type(different: int) -> str:
+    """The narrowest type for pair numbers: they are most of what a block sends on."""
+    return "<u2" if different <= 1 << 16 else "<u4"
+
+
+_kept: dict[str, Aligner] = {}
 
 
-@lru_cache(maxsize=1)
-def _aligner(shared) -> Aligner:
+def _aligner(digest: str, shared) -> Aligner:
     """The aligner for broadcast vocabularies; a worker process keeps it for its next tasks."""
-    return Aligner(*shared.value)
+    if digest not in _kept:
+        _kept.clear()
+        _kept[digest] = Aligner(*shared.value)
+    return _kept[digest]
 
 
 def _blocks(batches, block_chars: int):
@@ -182,10 +192,11 @@ def align_tokens(docs: DataFrame, ranks: dict[bytes, int], model: bytes, text: s
     digest. Rows that repeat a key or a text stay and count each time. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast((ranks, model))
+    digest = hashlib.sha256(repr(sorted(ranks.items())).encode() + model).hexdigest()
     kinds = to_arrow_type(StructType.fromDDL(BLOCK_SCHEMA))
 
     def align(batches):
-        aligner = _aligner(shared)
+        aligner = _aligner(digest, shared)
         for ids, texts in _blocks(batches, block_chars):
             columns = [pa.array([value], field.type) for value, field in zip(aligner.align(ids, texts), kinds)]
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(list(kinds)))
@@ -211,8 +222,10 @@ def align_tokens(docs: DataFrame, ranks: dict[bytes, int], model: bytes, text: s
                 links = value("n_links").to_numpy()
                 ends = np.concatenate([[0], np.cumsum(links)])
                 columns = [value(c) for c in ("id", *COUNTS, "groups_sha256")]
+                known = value("count") if ends[-1] else []
+                pair = np.frombuffer(batch.column("pair")[row].as_py(), _number_type(len(known)))
                 for name in ("best", "count"):
-                    each = value(name).cast(pa.int64()).take(value("pair")).to_numpy() if ends[-1] else np.zeros(0, np.int64)
+                    each = value(name).cast(pa.int64()).take(pa.array(pair)).to_numpy() if ends[-1] else pair
                     columns.append(pa.array(np.diff(np.concatenate([[0], np.cumsum(each)])[ends])))
                 yield pa.RecordBatch.from_arrays(columns, ["id", *COUNTS, "groups_sha256", "n_best", "count_sum"])
 
