@@ -225,7 +225,7 @@ def align_tokens(docs: DataFrame, ranks: dict[bytes, int], model: bytes, text: s
                 known = value("count") if ends[-1] else []
                 pair = np.frombuffer(batch.column("pair")[row].as_py(), _number_type(len(known)))
                 for name in ("best", "count"):
-                    each = value(name).cast(pa.int64()).take(pa.array(pair)).to_numpy() if ends[-1] else pair
+                    each = value(name).cast(pa.int64()).take(pa.array(pair)).to_numpy() if ends[-1] else np.zeros(0, np.int64)
                     columns.append(pa.array(np.diff(np.concatenate([[0], np.cumsum(each)])[ends])))
                 yield pa.RecordBatch.from_arrays(columns, ["id", *COUNTS, "groups_sha256", "n_best", "count_sum"])
 
