@@ -13,7 +13,7 @@ from aewatch.config import DAY_US
 
 # Time texts the loaders accept, read as UTC wall-clock time.
 TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd")
-_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_timestamp(col: Column) -> Column:
@@ -28,7 +28,7 @@ def parse_timestamp(col: Column) -> Column:
 
 
 # A cast alone would also take type suffixes ('57d') and other white space than spaces.
-_NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_number(col: Column) -> Column:

@@ -150,7 +150,7 @@ def pr_curve(scored: DataFrame) -> DataFrame:
     table = score_table(scored)
     P, _ = class_totals(table)
     # Keep thresholds from the top down to the first reaching full recall.
-    kept = table.where((F.col("tp") - F.col("pos")) < F.lit(P)) if P > 0 else table
+    kept = table.where((F.col("idx") == 0) | (F.col("tp") - F.col("pos") < F.lit(P)))
     numbered = global_index(kept, [F.col("s").asc()], name="k")
     recall = (F.col("tp") / F.lit(float(P))) if P > 0 else F.lit(None).cast("double")
     points = numbered.select(

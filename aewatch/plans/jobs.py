@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
-from aewatch.operators import explain, metrics, model, reports, review, splits, text, vocabulary
+from aewatch.operators import dosing, explain, metrics, model, reports, review, splits, survival, text, vocabulary
 from aewatch.plans import batch, training, validation
 from aewatch.plans.outputs import write_table
 from aewatch.plans.inputs import Tables
 from aewatch.sources import imports, loaders
+from aewatch.sources.tables import PROGRESS_NOTES_TABLE, read_named
 
 
 def _t(spark, data_dir, cfg) -> Tables:
@@ -36,8 +37,8 @@ def run_load_patients(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAUL
 
 
 def run_load_notes(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
-    """Valid notes with typed timestamps."""
-    return _t(spark, data_dir, cfg).notes
+    """Valid notes with typed timestamps, written as the notes table."""
+    return write_table(_t(spark, data_dir, cfg).notes, "notes")
 
 
 def run_load_ae_events(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
@@ -232,6 +233,13 @@ def run_vocabulary_candidates(spark: SparkSession, data_dir: str, cfg: AEConfig
     return vocabulary.candidates(lab.outcome_labels(t.notes, t.events, cfg), cfg, min_notes)
 
 
+def run_drug_dosing(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Dose, frequency and duration of every drug mentioned in the progress notes."""
+    raw = read_named(spark, data_dir, PROGRESS_NOTES_TABLE)
+    found = dosing.drug_dosing(loaders.load_notes(raw), cfg)
+    return found.withColumn("note_id", F.col("note_id").cast(raw.schema["note_id"].dataType))
+
+
 # --- reports --------------------------------------------------------------
 
 def run_ae_frequency(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
@@ -267,6 +275,12 @@ def run_regimen_event_rates(spark: SparkSession, data_dir: str, cfg: AEConfig =
     return reports.regimen_event_rates(t.patients, t.events, cfg)
 
 
+def run_event_free_time(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Share of patients still free of severe events as time passes, per regimen drug."""
+    t = _t(spark, data_dir, cfg)
+    return survival.event_free_time(t.patients, t.note_times, t.events, cfg)
+
+
 def run_top_pairs(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Notes per drug and concept pair among the most mentioned."""
     return reports.top_pairs(_t(spark, data_dir, cfg).mentions, cfg)
@@ -466,8 +480,8 @@ def run_review_worklist(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFA
     run, t = _training(spark, data_dir, cfg), _t(spark, data_dir, cfg)
     if not run.trained:
         return spark.createDataFrame([], review.WORKLIST_SCHEMA)
-    shap = explain.shap_values(run.pipeline, run.model_path, run.test)
-    return review.worklist(run.scored, run.test, shap, t.note_times, feat.note_history(t.labelled, t.mentions, cfg))
+    timed = feat.feature_matrix(t.labelled, t.mentions, t.patients, cfg, keep_timestamp=True)
+    return review.worklist(run.pipeline, run.model_path, run.test, timed, feat.note_history(t.labelled, t.mentions, cfg))
 
 
 def run_temporal_validation(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 PATIENTS_TABLE = "patient_baseline"
 NOTES_TABLE = "clinical_notes"
 EVENTS_TABLE = "recorded_ae_events"
+PROGRESS_NOTES_TABLE = "progress_notes"
 RAW_TABLES = (PATIENTS_TABLE, NOTES_TABLE, EVENTS_TABLE)
 
 

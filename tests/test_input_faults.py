@@ -11,7 +11,7 @@ import sys
 from pyspark.sql import functions as F
 
 from aewatch.config import DAY_US, DEFAULT_CONFIG
-from aewatch.functions.columns import parse_number, parse_whole_number
+from aewatch.functions.columns import parse_number, parse_timestamp, parse_whole_number
 from aewatch.operators import text
 from aewatch.operators.asof import plan_slice_width
 from aewatch.plans import jobs
@@ -47,6 +47,17 @@ def test_numbers_are_plain_decimals(spark):
     assert [r[1] for r in rows][:4] == [57, None, 57, None]
 
 
+def test_values_end_where_the_text_ends(spark):
+    row = spark.createDataFrame([("57\n", "2024-01-01\n")], "n string, t string").select(
+        parse_number(F.col("n")), parse_timestamp(F.col("t"))).first()
+    assert tuple(row) == (None, None)
+
+
+def test_loading_notes_writes_them(spark):
+    notes = jobs.run_load_notes(spark, data_dir("sf0.001"))
+    assert all("/tables/notes_" in f for f in notes.inputFiles()) and notes.count() > 0
+
+
 def test_tracked_concept_is_a_parameter(spark):
     cfg = dataclasses.replace(DEFAULT_CONFIG, tracked_concept="Fatigue")
     table = jobs.run_concept_count(spark, data_dir("sf0.001"), cfg)

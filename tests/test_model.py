@@ -40,6 +40,12 @@ def test_metric_fixture(spark):
     assert [r["threshold"] for r in pr[:-1]] == [0.35, 0.4, 0.8]
 
 
+def test_precision_recall_without_positives(spark):
+    scored = spark.createDataFrame([(0, 0.1), (0, 0.4), (0, 0.8)], "y int, s double")
+    points = [tuple(r) for r in metrics.pr_curve(scored).orderBy("point_no").collect()]
+    assert points == [(0, 0.8, 0.0, None), (1, None, 1.0, 0.0)]
+
+
 def test_metrics_match_brute_force(spark):
     rng = np.random.default_rng(7)
     y = rng.integers(0, 2, 400)
