@@ -264,8 +264,8 @@ def normalize_terms(annotated: DataFrame) -> DataFrame:
             .select("label", "surface", "concept").distinct())
 
 
-def _mentions(annotated: DataFrame, keep_negated: bool) -> DataFrame:
-    spans = _unnest(annotated, "entities", "note_id", "patient_id", "timestamp")
+def _mentions(annotated: DataFrame, keep_negated: bool, *keep: str) -> DataFrame:
+    spans = _unnest(annotated, "entities", "note_id", "patient_id", "timestamp", *keep)
     if not keep_negated:
         spans = spans.where(~F.col("negated"))
     return spans.select(
@@ -274,13 +274,16 @@ def _mentions(annotated: DataFrame, keep_negated: bool) -> DataFrame:
         F.col("concept").alias("entity_text"),
         F.col("covered").alias("entity_text_original"),
         F.col("severity_grade").cast("int").alias("severity_grade"),
-        F.col("severity_term").alias("severity_term"),
+        F.col("severity_term").alias("severity_term"), *keep,
     )
 
 
-def extract_mentions(notes: DataFrame, cfg: AEConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Affirmed AE and drug mentions of every note row (the mentions table)."""
-    return _mentions(annotate(notes, cfg), keep_negated=False)
+def extract_mentions(notes: DataFrame, cfg: AEConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Affirmed AE and drug mentions of every note row (the mentions table).
+
+    Further columns of the notes named in ``keep`` follow.
+    """
+    return _mentions(annotate(notes, cfg), False, *keep)
 
 
 def extraction_counts(annotated: DataFrame) -> DataFrame:

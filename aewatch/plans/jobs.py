@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
-from aewatch.operators import dosing, explain, metrics, model, reports, review, splits, survival, text, vocabulary
+from aewatch.operators import dosing, explain, late_entries, metrics, model, reports, review, splits, survival, text, vocabulary
 from aewatch.plans import batch, training, validation
 from aewatch.plans.outputs import write_table
 from aewatch.plans.inputs import Tables
@@ -157,6 +157,14 @@ def run_feature_drift(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAUL
     return feat.feature_drift(timed, cfg)
 
 
+def run_late_entry_effect(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG,
+                          waits: tuple[int, ...] = late_entries.WAITS):
+    """Feature rows per month that late notes and events changed after they were first scored."""
+    t = _t(spark, data_dir, cfg)
+    mentions = text.extract_mentions(t.notes, cfg, keep=("entered_at",))
+    return late_entries.late_entry_effect(late_entries.changes_after_scoring(t.notes, mentions, t.events, cfg, waits))
+
+
 def run_baseline_only_features(spark: SparkSession, data_dir: str,
                                cfg: AEConfig = DEFAULT_CONFIG):
     """Feature rows of known patients without text features."""
