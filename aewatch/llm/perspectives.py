@@ -10,10 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aewatch.operators.ranks import global_index
+
 # Roles that give instructions and never become a participant.
 INSTRUCTIONS = ("system",)
-TURNS_PER_PART = 64
+TURNS_PER_PART = 512
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
+# Characters that could end a name or start a mark, and the percent sign that stands in for them.
+ESCAPED = "%<>| \n\r\t"
+NAMELESS, TAKEN = "unknown", "%75nknown"
+
+
+def _name(role: Column) -> Column:
+    """A name for a header; different roles keep different names."""
+    for char in ESCAPED:
+        role = F.replace(role, F.lit(char), F.lit(f"%{ord(char):02X}"))
+    return F.when(role.isNull(), NAMELESS).when(role == NAMELESS, TAKEN).otherwise(role)
 
 
 def _header(turn: Column, speaker: Column) -> Column:
@@ -26,25 +38,32 @@ def _header(turn: Column, speaker: Column) -> Column:
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """(conv_id, part, speaker, text, spans) for each participant of each dialogue.
 
-    ``turns`` has conv_id, turn, role and text. A dialogue longer than
-    ``turns_per_part`` turn numbers is split into parts of that many, each with the
-    participants who speak in it, so that no group grows with the table. ``spans`` are the
-    (start, end) character ranges of the speaker's own turns with their end marks.
+    ``turns`` has conv_id, turn, role and text. A dialogue of more than ``turns_per_part`` turns comes
+    in parts of that many, so that no group grows with the table. Every part is rendered for every
+    participant of the whole dialogue, and later parts repeat the instructions given before them.
+    ``spans`` are the (start, end) character ranges of the speaker's own turns with their end marks.
 
-    Turns are ordered by turn, role and text, null turn numbers first; repeated rows
-    count once. A null role is ``unknown``, a null text is empty, and rows without
-    conv_id take no part. Marks inside a text are broken up so that they cannot end
-    a turn. Parts with instructions only give no row.
+    Turns are ordered by turn, role and text (its first 64 characters, then its digest), null turn
+    numbers first; repeated rows count once. A null role is a speaker of its own, ``unknown``, a null text is
+    empty, and rows without conv_id take no part. Marks inside a text are broken up so that they
+    cannot end a turn. Dialogues with instructions only give no row.
     """
     safe = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
-    name = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[\s<>|]+", "_")
     rows = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part).alias("part"),
-        F.struct("turn", name.alias("role"), safe.alias("text")).alias("said"))
-    parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("said")).alias("said"))
-    speakers = F.array_distinct(F.filter(F.transform("said", lambda t: t["role"]),
-                                         lambda r: ~r.isin(*INSTRUCTIONS)))
-    views = parts.select("conv_id", "part", "said", F.explode(speakers).alias("speaker"))
+        "conv_id", "turn", _name(F.col("role")).alias("role"), safe.alias("text")).distinct()
+    placed = global_index(rows, [F.col("conv_id"), F.col("turn").asc_nulls_first(), F.col("role"),
+                                 F.left("text", F.lit(64)), F.md5("text")])
+    said = F.struct("idx", "role", "text")
+    instructs = F.col("role").isin(*INSTRUCTIONS)
+    whole = placed.groupBy("conv_id").agg(
+        F.min("idx").alias("first"), F.array_sort(F.collect_set(F.when(~instructs, F.col("role")))).alias("speakers"),
+        F.array_sort(F.collect_list(F.when(instructs, said))).alias("instructions"))
+    part = F.floor((F.col("idx") - F.col("first")) / turns_per_part)
+    parts = placed.join(whole.select("conv_id", "first"), "conv_id").groupBy("conv_id", part.alias("part")).agg(
+        F.min("idx").alias("start"), F.array_sort(F.collect_list(said)).alias("said"))
+    earlier = F.filter("instructions", lambda t: t["idx"] < F.col("start"))
+    views = parts.join(whole, "conv_id").select(
+        "conv_id", "part", F.concat(earlier, "said").alias("said"), F.explode("speakers").alias("speaker"))
     speaker = F.col("speaker")
     pieces = views.withColumn("pieces", F.transform("said", lambda t: F.struct(
         _header(t, speaker).alias("head"), F.concat(t["text"], F.lit(CLOSE)).alias("body"),
