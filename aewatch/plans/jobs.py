@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
-from aewatch.operators import dosing, explain, late_entries, metrics, model, reports, review, splits, survival, text, vocabulary
-from aewatch.plans import batch, training, validation
+from aewatch.operators import (
+    dosing, explain, late_entries, metrics, model, reports, resampling, review, splits, survival, text, vocabulary,
+)
+from aewatch.plans import batch, calibration, training, validation
 from aewatch.plans.outputs import write_table
 from aewatch.plans.inputs import Tables
 from aewatch.sources import imports, loaders
@@ -461,6 +463,25 @@ def run_evaluate_holdout(spark: SparkSession, data_dir: str, cfg: AEConfig = DEF
     return spark.createDataFrame([tuple(summary.values())], training.EVALUATION_SCHEMA)
 
 
+def run_holdout_intervals(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG, resamples: int = 1_000):
+    """Confidence limits of the hold-out metrics, from resampled patients."""
+    run = _training(spark, data_dir, cfg)
+    if not run.trained:
+        return spark.createDataFrame([], resampling.LIMITS_SCHEMA)
+    values = training.evaluation(run.scored).first().asDict()
+    scored = run.scored.select("patient_id", F.col("target").alias("y"), F.col("probability").alias("s"))
+    return resampling.metric_limits(scored, values, resamples, seed=cfg.seed)
+
+
+def run_recalibrated_scores(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Hold-out scores as risks that match the event rates seen in training."""
+    features = _t(spark, data_dir, cfg).features_table
+    run = training.load_or_train(features, data_dir, cfg)
+    if not run.trained:
+        return spark.createDataFrame([], calibration.CALIBRATED_SCHEMA)
+    return calibration.recalibrated_scores(run, features, cfg)
+
+
 def run_shap_values(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Tree Shapley contributions of every model input for each hold-out note."""
     run = _training(spark, data_dir, cfg)
