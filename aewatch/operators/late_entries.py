@@ -14,7 +14,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,50 +22,57 @@ from aewatch.config import DAY_US, DEFAULT_CONFIG, AEConfig
 from aewatch.functions.columns import floored_days, micros
 from aewatch.operators.asof import plan_slice_width
 from aewatch.plans.outputs import write_table
+from aewatch.session import ensure_checkpoint_dir
 
 WAITS = (0, 1, 7, 30)
 # A moment after all entries.
 ALWAYS = 1 << 60
 
 
-def _answers(rows: pd.DataFrame) -> pd.DataFrame:
-    """Answer the questions of one slice.
+def _answers(batches):
+    """Answer the questions of sorted slices as their rows stream past.
 
     Of earlier rows only those matter that were known before all later ones, so the rows kept
     are ordered by both times.
     """
-    rows = rows.sort_values(["us", "asks"], ascending=[True, False], kind="stable")
-    times, knowns, found = [], [], []
-    for us, known, asks in zip(rows["us"].tolist(), rows["known"].tolist(), rows["asks"].tolist()):
-        if asks:
-            at = bisect_right(knowns, known)
-            found.append(times[at - 1] if at else None)
-            continue
-        while knowns and knowns[-1] >= known:
-            knowns.pop()
-            times.pop()
-        knowns.append(known)
-        times.append(us)
-    asked = rows[rows["asks"]]
-    return pd.DataFrame({"question": asked["question"], "found": pd.array(found, dtype="Int64")})
+    current, times, knowns = None, [], []
+    for batch in batches:
+        questions, found = [], []
+        *keys, all_us, all_known, all_questions = (c.to_pylist() for c in batch.columns)
+        for us, known, question, *place in zip(all_us, all_known, all_questions, *keys):
+            if place != current:
+                current, times, knowns = place, [], []
+            if question is None:
+                while knowns and knowns[-1] >= known:
+                    knowns.pop()
+                    times.pop()
+                knowns.append(known)
+                times.append(us)
+            elif at := bisect_right(knowns, known):
+                questions.append(question)
+                found.append(times[at - 1])
+        yield pa.RecordBatch.from_arrays([pa.array(questions, pa.int64()), pa.array(found, pa.int64())], ["question", "found"])
 
 
 def latest_known(history: DataFrame, questions: DataFrame, keys: list[str], slice_us: int, target_rows: int) -> DataFrame:
     """(question, found): the latest ``us`` of the history that is before the question's ``us`` and
-    ``known`` at or before the question's; null if there is none.
+    ``known`` at or before the question's. Questions without an answer are left out.
 
     ``history`` has the keys, us and known (integers); ``questions`` also has a unique ``question``.
     """
+    ensure_checkpoint_dir(history.sparkSession)
     width = plan_slice_width([history, questions], keys, slice_us, target_rows)
     cut = F.floor(F.col("us") / width).cast("long").alias("slice")
     history, questions = history.select(*keys, "us", "known", cut), questions.select(*keys, "us", "known", cut, "question")
 
     def ask(some: DataFrame) -> DataFrame:
-        rows = history.select("*", F.lit(None).cast("long").alias("question"), F.lit(False).alias("asks")).unionByName(
-            some.withColumn("asks", F.lit(True)))
-        return rows.groupBy(*keys, "slice").applyInPandas(_answers, "question long, found long")
+        rows = history.withColumn("question", F.lit(None).cast("long")).unionByName(some).select(
+            *keys, "slice", "us", "known", "question")
+        # At one instant questions come first: they ask for what was before.
+        return rows.repartition(*keys, "slice").sortWithinPartitions(
+            *keys, "slice", "us", F.col("question").isNull()).mapInArrow(_answers, "question long, found long")
 
-    own = ask(questions).where(F.col("found").isNotNull())
+    own = ask(questions).checkpoint()
     slices = history.groupBy(*keys, "slice").agg(F.min("known").alias("known")).groupBy(*keys).agg(
         F.collect_list(F.struct("slice", "known")).alias("slices"))
     earlier = F.array_max(F.transform(F.filter(
