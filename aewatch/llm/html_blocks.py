@@ -25,16 +25,13 @@ VOID = frozenset("area base col embed hr link meta param source track".split())
 # Elements that a new one of the same group ends.
 ENDS = {t: g for g in ({"p"}, {"li"}, {"td", "th"}, {"tr"}, {"dt", "dd"}, {"option"}) for t in g}
 
-# Names kept per block; only broken pages nest deeper.
-MOST_NAMES = 200
-
 Block = tuple[tuple[str, ...], str, float]
 
 
 def read_blocks(page: str | None) -> list[Block]:
     """(names, text, share of linked characters) of each block that has text, in page order.
 
-    ``names`` are the element names around the block, outermost first, with the words of
+    ``names`` are the different element names around the block, outermost first, with the words of
     their class, id and role. References are decoded and white space is made single.
     """
     page = page or ""
@@ -83,7 +80,7 @@ def read_blocks(page: str | None) -> list[Block]:
         if m["attrs"]:
             for values in NAMED.findall(m["attrs"]):
                 names += NAME_PART.findall("".join(values).lower())
-        open_.append((tag, (open_[-1][1] + tuple(names))[-MOST_NAMES:]))
+        open_.append((tag, tuple(dict.fromkeys(open_[-1][1] + tuple(names)))))
     parts.append(page[at:])
     close_block()
     return blocks
@@ -150,8 +147,10 @@ def made_up_page(seed: int) -> tuple[str, set[str]]:
     title = _prose(draw, 9)
     kept.add(title)
     inner = [f"<h1>{title}</h1>" if draw.random() < 0.8 else f"<header><h1>{title}</h1></header>"]
+    # Some articles say the same line many times in a row.
+    again = 0.15 if draw.random() < 0.3 else 0
     for _ in range(draw.randint(1, 150 if draw.random() < 0.1 else 14)):
-        inner.append(other() if draw.random() < 0.12 else main())
+        inner.append(other() if draw.random() < 0.12 else main() * (draw.randint(2, 30) if draw.random() < again else 1))
     tag = draw.choice(["article", "article", "main", ""])
     held = "".join(inner)
     body = f"<{tag}>{held}</{tag}>" if tag else named("div", WITHIN, held)

@@ -194,7 +194,10 @@ def main_texts(pages: list[list[Block]], model: Labeller, name_of: Hasher, word_
 
 
 def extract_text(pages: DataFrame, model: Labeller, html: str = "html", into: str = "text") -> DataFrame:
-    """Add ``into``: the main text of each page, empty if there is none or the page is null."""
+    """Add ``into``: the main text of each page, empty if there is none or the page is null.
+
+    Each row is read on its own, so repeated pages give repeated texts and an empty table an empty one.
+    """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(returnType="string")

@@ -1,5 +1,7 @@
 """Block reading, gradients, and held-out accuracy on layouts made up for the test."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -36,8 +38,35 @@ def test_gradients():
         assert np.isclose((losses[0] - losses[1]) / 2e-5, grad[key][at], rtol=1e-3)
 
 
-def test_unseen_layouts(spark):
-    model = html_text.train_labeller()
+@pytest.fixture(scope="module")
+def model():
+    return html_text.train_labeller()
+
+
+def test_outer_names_are_kept_on_deep_pages():
+    page = "<article>" + "".join(f'<div class="{chr(97 + n // 26)}{chr(97 + n % 26)}x">' for n in range(400)) + "deep"
+    assert len(html_blocks.read_blocks(page)[0][0]) == 402
+
+
+def test_repeated_lines_of_articles(spark, model):
+    """Nearly all blocks are kept, and nothing around the article is."""
+    draw, rows = random.Random(1), []
+    for n in range(100):
+        said = ["A title."]
+        for _ in range(draw.randint(1, 6)):
+            words = ["".join(draw.choices("abdefgiklmnorstu", k=draw.randint(1, 8))) for _ in range(draw.choice([1, 2, 12, 50]))]
+            said += [" ".join(words).capitalize() + "."] * draw.choice([1, 1, 5, 25, 60])
+        rows.append((n, '<body><nav><ul><li><a href="/">Home</a></li><li><a href="/a">About us</a></li></ul></nav><article>'
+                     f"<h1>{said[0]}</h1>{''.join(f'<p>{t}</p>' for t in said[1:])}</article>"
+                     "<footer>All rights reserved</footer></body>", said))
+    pages = spark.createDataFrame(rows, "page_id long, html string, said array<string>")
+    found = [(r["said"], r["text"].split("\n")) for r in html_text.extract_text(pages, model).collect()]
+    assert all(set(text) <= set(said) for said, text in found)
+    assert sum(len(text) for _, text in found) > 0.98 * sum(len(said) for said, _ in found)
+    assert html_text.extract_text(pages.limit(0), model).count() == 0
+
+
+def test_unseen_layouts(spark, model):
     made = [html_blocks.made_up_page(10**12 + n) for n in range(200)]
     rows = [(n, page, 0) for n, (page, _) in enumerate(made)] + [(900, None, 0), (901, "", 0)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text int")
