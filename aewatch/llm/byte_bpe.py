@@ -25,7 +25,7 @@ from aewatch.llm.arrow import struct_udf
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern the public rank files are meant for: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1 << 15
+LEAF_CHARS = 512
 BORDER = re.compile(r"[^\s\x1c-\x1f][ \n]")
 FIRST_WINDOW = 64
 BLANK_CHARS = 5_000

@@ -5,8 +5,10 @@ examples from others, plus one component for all the text around them, so that a
 single doubtful word in a long text weighs little. The nearest examples by exact
 cosine are found with a block-max inverted index: each term knows its highest weight
 in every block of examples, and blocks that cannot hold a nearer example than those
-already found are not opened. The labels of the nearest examples, weighted by
-distance, give the score, and the examples themselves are its evidence.
+already found are not opened. The labels of the nearest examples vote, weighted by
+distance, and the examples themselves are the evidence. A rising curve turns the share of
+toxic votes into the score: the share of toxic examples among those that got as many votes
+from the other examples.
 
 At most ``max_examples`` labelled rows are used. All documents count towards the
 inverse document frequencies.
@@ -27,7 +29,6 @@ from aewatch.llm.arrow import struct_udf
 from aewatch.session import ensure_checkpoint_dir
 
 MAX_EXAMPLES = 8_000
-TERMS = 300
 MIN_EXAMPLES_WITH_TERM = 5
 # Least association of a term with the toxic label (chi-squared, one degree of freedom).
 MIN_ASSOCIATION = 15.0
@@ -35,6 +36,8 @@ BEGINNINGS = (4, 5, 6, 7)
 NEAREST = 15
 # Added to every distance, so that an exact copy does not outvote all others.
 NEAR_ENOUGH = 0.02
+# Examples at the overall share of toxic ones that join each step of the score curve.
+PRIOR_EXAMPLES = 1.0
 BLOCK = 64
 WORD = re.compile(r"\w+")
 REMEMBERED_WORDS = 200_000
@@ -122,6 +125,20 @@ class BlockMaxIndex:
         return self.order[found], score
 
 
+def rising_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(votes, rates): the never falling steps that fit ``labels`` best, each at its mean vote."""
+    at, group = np.unique(votes, return_inverse=True)
+    steps: list[tuple[float, float, float]] = []
+    for n, vote, toxic in zip(np.bincount(group), at, np.bincount(group, labels)):
+        step = (float(n), float(n * vote), float(toxic))
+        while steps and steps[-1][2] * step[0] >= step[2] * steps[-1][0]:
+            step = tuple(a + b for a, b in zip(steps.pop(), step))
+        steps.append(step)
+    n, vote, toxic = np.array(steps).reshape(-1, 3).T
+    rates = (toxic + PRIOR_EXAMPLES * labels.mean()) / (n + PRIOR_EXAMPLES)
+    return vote / n, np.maximum.accumulate(rates)
+
+
 @dataclass
 class ToxicityModel:
     terms: list[str]
@@ -129,21 +146,40 @@ class ToxicityModel:
     index: BlockMaxIndex
     ids: np.ndarray
     labels: np.ndarray
+    curve: tuple[np.ndarray, np.ndarray] | None = None
+
+    def votes(self, near: np.ndarray, cosine: np.ndarray) -> float:
+        """Distance-weighted share of toxic labels among the nearest examples."""
+        vote = 1 / (NEAR_ENOUGH + np.sqrt(np.maximum(2 - 2 * cosine, 0)))
+        return float((vote * self.labels[near]).sum() / vote.sum())
+
+    def calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Fit the score curve on the votes that each example gets from all others."""
+        if len(vectors) < 2:
+            return
+        votes = np.zeros(len(vectors))
+        for i, vector in enumerate(vectors):
+            near, cosine = self.index.nearest(*vector, NEAREST + 1)
+            # Among many equal examples the own one may be missing; then the last goes.
+            others = near != i if i in near else np.arange(len(near)) < len(near) - 1
+            votes[i] = self.votes(near[others], cosine[others])
+        self.curve = rising_curve(votes, self.labels)
 
     def judge(self, counts: dict[int, int], words: int) -> tuple[float, list[dict]]:
-        """(score, evidence): distance-weighted share of toxic labels among the nearest."""
+        """(score, evidence) of a text."""
         if not len(self.ids):
             return 0.0, []
         near, cosine = self.index.nearest(*self.weights.vector(counts, words), NEAREST)
-        vote = 1 / (NEAR_ENOUGH + np.sqrt(np.maximum(2 - 2 * cosine, 0)))
-        score = float((vote * self.labels[near]).sum() / vote.sum())
+        score = self.votes(near, cosine)
+        if self.curve:
+            score = float(np.interp(score, *self.curve))
         evidence = [{"example": int(self.ids[i]), "toxic": int(self.labels[i]), "cosine": float(c)}
                     for i, c in zip(near[:3], cosine)]
         return min(max(score, 0.0), 1.0), evidence
 
 
-def choose_terms(examples: DataFrame, terms: int = TERMS) -> list[str]:
-    """The terms most associated with toxic examples, strongest first."""
+def choose_terms(examples: DataFrame) -> list[str]:
+    """All terms clearly associated with toxic examples, strongest first."""
     def count(batches):
         seen, toxic = Counter(), Counter()
         for batch in batches:
@@ -167,7 +203,7 @@ def choose_terms(examples: DataFrame, terms: int = TERMS) -> list[str]:
         "association", F.pow(F.col("n_toxic") - n * share, 2)
         / (n * share * (1 - share) * (1 - n / total + 1e-9)))
     return [r.term for r in rows.where(F.col("association") > MIN_ASSOCIATION)
-            .orderBy(F.desc("association"), "term").limit(terms).collect()]
+            .orderBy(F.desc("association"), "term").collect()]
 
 
 def _document_frequencies(docs: DataFrame, terms: list[str], text: str) -> tuple[np.ndarray, int]:
@@ -215,16 +251,18 @@ def train_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     counted = struct_udf("terms array<int>, counts array<int>, words int", start)(F.col("text"))
     rows = examples.select("example", "label", counted.alias("c")).orderBy("example", "label").collect()
     vectors = [weights.vector(dict(zip(r.c.terms, r.c["counts"])), r.c.words) for r in rows]
-    return ToxicityModel(terms, weights, BlockMaxIndex(vectors, len(terms)),
-                         np.array([r.example for r in rows], np.int64), np.array([r.label for r in rows], np.float64))
+    model = ToxicityModel(terms, weights, BlockMaxIndex(vectors, len(terms)),
+                          np.array([r.example for r in rows], np.int64), np.array([r.label for r in rows], np.float64))
+    model.calibrate(vectors)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
                    into: str = "toxicity") -> DataFrame:
     """Add ``into``: struct<score, evidence> to every row of ``docs``.
 
-    The score lies between 0 and 1 and depends on the text alone. Null texts are scored as
-    empty ones. ``evidence`` lists the three nearest examples with label and cosine.
+    The score lies between 0 and 1 and depends on the text alone, so repeated rows score alike.
+    Null texts are scored as empty ones. ``evidence`` lists the three nearest examples with label and cosine.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -27,6 +27,19 @@ def test_index_finds_the_exact_nearest():
         assert np.allclose(dense[got] @ query, cosine) and len(set(got.tolist())) == 15
 
 
+def test_curve_rises_and_keeps_the_rates_of_score_bands():
+    rng = np.random.default_rng(3)
+    votes = np.round(rng.random(6000), 2)
+    toxic = lambda v: (rng.random(len(v)) < v ** 3).astype(float)
+    at, rates = toxicity.rising_curve(votes, toxic(votes))
+    assert np.all(np.diff(at) > 0) and np.all(np.diff(rates) >= 0) and rates[0] >= 0 and rates[-1] <= 1
+    fresh = np.round(rng.random(6000), 2)
+    score, label = np.interp(fresh, at, rates), toxic(fresh)
+    for low in np.arange(0, 1, 0.2):
+        band = (score >= low) & (score < low + 0.2)
+        assert abs(score[band].mean() - label[band].mean()) < 0.06
+
+
 def made_up(draw, toxic):
     """Made-up prose; toxic texts hold inflected forms of invented insults."""
     words = ["".join(draw.choices("abcdeimnorst", k=draw.randint(2, 8))) for _ in range(draw.randint(5, 200))]
@@ -47,6 +60,12 @@ def test_held_out_accuracy(spark):
     got = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, model).collect()}
     right = sum((got[n].score >= 0.5) == bool(y) for n, _, y in rows[600:])
     assert right / 300 > 0.97
+    held_out = [got[n].score for n in range(600, 900)]
+    assert abs(sum(held_out) / 300 - 1 / 6) < 0.03
+    long = spark.createDataFrame([(1, rows[0][1] + " bad" * 200_000), (2, rows[0][1])], "doc_id long, text string")
+    a, b = (r.toxicity.score for r in toxicity.score_toxicity(long, model).orderBy("doc_id").collect())
+    assert 0 <= a <= b <= 1
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
     assert 0 <= got[900].score == got[901].score < 0.5 and len(got[900].evidence) == 3
 
 
