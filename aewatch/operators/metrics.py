@@ -176,19 +176,27 @@ def average_precision(scored: DataFrame) -> DataFrame:
                      .alias("average_precision"))
 
 
-def average_precision_by(scored: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, average_precision) of the rows (y, s) of each group; 0 without positives."""
+def ranking_metrics_by(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, roc_auc, average_precision) of the rows (y, s) of each group; null where undefined."""
     per_score = scored.groupBy(*keys, "s").agg(F.count_if(F.col("y") == 1).cast("long").alias("pos"),
                                                F.count_if(F.col("y") == 0).cast("long").alias("neg"))
     indexed = global_index(per_score, [*map(F.col, keys), F.col("s").desc()])
     table = _running_sums(indexed, ["pos", "neg"], {"pos": "tp", "neg": "fp"})
     # The running totals go through all groups; each starts from what the earlier ones hold.
     starts = table.groupBy(*keys).agg(F.min(F.col("tp") - F.col("pos")).alias("tp0"),
-                                      F.min(F.col("fp") - F.col("neg")).alias("fp0"), F.sum("pos").alias("p"))
+                                      F.min(F.col("fp") - F.col("neg")).alias("fp0"),
+                                      F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     tp, fp = F.col("tp") - F.col("tp0"), F.col("fp") - F.col("fp0")
-    term = F.try_divide(F.col("pos") * tp, F.col("p") * (tp + fp))
+    precision = F.try_divide(F.col("pos") * tp, F.col("p") * (tp + fp))
+    area = F.try_divide(F.col("neg") * (tp - F.col("pos") / 2), F.col("p").cast("double") * F.col("n"))
     return table.join(F.broadcast(starts), keys).groupBy(*keys).agg(
-        F.coalesce(F.sum(term), F.lit(0.0)).cast("double").alias("average_precision"))
+        F.sum(area).cast("double").alias("roc_auc"), F.sum(precision).cast("double").alias("average_precision"))
+
+
+def average_precision_by(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, average_precision) of the rows (y, s) of each group; 0 without positives."""
+    return ranking_metrics_by(scored, keys).select(
+        *keys, F.coalesce("average_precision", F.lit(0.0)).alias("average_precision"))
 
 
 def brier_score(scored: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from aewatch.config import DEFAULT_CONFIG, AEConfig
 from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
 from aewatch.operators import (
-    dosing, explain, late_entries, metrics, model, reports, resampling, review, splits, survival, text, vocabulary,
+    dosing, explain, late_entries, metrics, model, reports, resampling, review, sequences, splits,
+    subgroups, survival, text, vocabulary,
 )
 from aewatch.plans import batch, calibration, training, validation
 from aewatch.plans.outputs import write_table
@@ -291,6 +292,13 @@ def run_event_free_time(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFA
     return survival.event_free_time(t.patients, t.note_times, t.events, cfg)
 
 
+def run_severe_event_sequences(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG,
+                               min_visits: int = sequences.MIN_VISITS):
+    """Orders of adverse events before a visit, and how often a severe event follows them."""
+    t = _t(spark, data_dir, cfg)
+    return sequences.severe_event_sequences(t.labelled, t.mentions, min_visits, cfg)
+
+
 def run_top_pairs(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Notes per drug and concept pair among the most mentioned."""
     return reports.top_pairs(_t(spark, data_dir, cfg).mentions, cfg)
@@ -473,6 +481,14 @@ def run_holdout_intervals(spark: SparkSession, data_dir: str, cfg: AEConfig = DE
     return resampling.metric_limits(scored, values, resamples, seed=cfg.seed)
 
 
+def run_subgroup_performance(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
+    """Hold-out metrics per cancer type, decade of age and regimen drug."""
+    run = _training(spark, data_dir, cfg)
+    if not run.trained:
+        return spark.createDataFrame([], subgroups.PERFORMANCE_SCHEMA)
+    return subgroups.subgroup_performance(run.pipeline, run.test, cfg)
+
+
 def run_recalibrated_scores(spark: SparkSession, data_dir: str, cfg: AEConfig = DEFAULT_CONFIG):
     """Hold-out scores as risks that match the event rates seen in training."""
     features = _t(spark, data_dir, cfg).features_table

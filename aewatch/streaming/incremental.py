@@ -7,8 +7,8 @@ each micro-batch consumed, so a restart resumes after the last committed batch.
 * :func:`start_mentions_stream` is stateless per note: validation and
   extraction, appended to a Parquet sink whose own commit log makes the append
   exactly-once.
-* :func:`start_labels_upsert` and :func:`start_features_upsert` merge changes
-  into a stored table partitioned by a hash bucket of ``patient_id``. Each
+* :func:`start_labels_upsert`, :func:`start_features_upsert` and
+  :func:`start_episodes_upsert` merge changes into a stored table partitioned by a hash bucket of ``patient_id``. Each
   micro-batch (a) appends its validated notes, events and new mentions to
   state tables under a folder named by the batch id, (b) recomputes the rows of
   the patients it touched from the state, and (c) overwrites exactly their
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aewatch.config import DEFAULT_CONFIG, AEConfig
+from aewatch.operators import episodes
 from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
 from aewatch.operators import text
@@ -75,10 +76,13 @@ def start_mentions_stream(spark: SparkSession, notes_landing: str, sink: str, ch
 
 # --- upserts ----------------------------------------------------------------
 
-def _arrivals(spark: SparkSession, notes_landing: str, events_landing: str,
+def _arrivals(spark: SparkSession, notes_landing: str, events_landing: str | None,
               files_per_batch: int | None) -> DataFrame:
-    """Notes and events as one stream of tagged rows."""
+    """Notes and events as one stream of tagged rows; notes alone without a folder of events."""
     notes = _file_stream(spark, notes_landing, NOTES_RAW_SCHEMA, files_per_batch)
+    if events_landing is None:
+        missing = [c.split(" ") for c in EVENTS_RAW_SCHEMA.split(", ") if c.split(" ")[0] not in notes.columns]
+        return notes.select("*", F.lit("note").alias("kind"), *[F.lit(None).cast(t).alias(c) for c, t in missing])
     events = _file_stream(spark, events_landing, EVENTS_RAW_SCHEMA, files_per_batch)
     return (notes.withColumn("kind", F.lit("note"))
             .unionByName(events.withColumn("kind", F.lit("event")), allowMissingColumns=True))
@@ -162,17 +166,31 @@ class _FeatureMerger(_Merger):
     def extra_state(self, notes: DataFrame, batch_id: int) -> None:
         self._append_state(text.extract_mentions(notes, self.cfg), "mentions", batch_id)
 
-    def recompute(self, spark, notes, events, buckets) -> DataFrame:
-        mentions = self._state(spark, "mentions", text.MENTIONS_SCHEMA, buckets).drop(BUCKET).join(
+    def mentions(self, spark, notes, buckets) -> DataFrame:
+        return self._state(spark, "mentions", text.MENTIONS_SCHEMA, buckets).drop(BUCKET).join(
             notes.select("patient_id").distinct(), "patient_id", "left_semi")
+
+    def recompute(self, spark, notes, events, buckets) -> DataFrame:
+        mentions = self.mentions(spark, notes, buckets)
         patients = loaders.load_patients(
             spark.read.parquet(self.patients_dir.rstrip("/")))
         labelled = lab.outcome_labels(notes, events, self.cfg)
         return feat.feature_matrix(labelled, mentions, patients, self.cfg)
 
 
+class _EpisodeMerger(_FeatureMerger):
+    """Episodes need the whole mention history of a patient: a late note can join two of them."""
+
+    def __init__(self, *args, gap_days: int):
+        super().__init__(*args)
+        self.gap_days = gap_days
+
+    def recompute(self, spark, notes, events, buckets) -> DataFrame:
+        return episodes.ae_episodes(self.mentions(spark, notes, buckets), self.gap_days)
+
+
 def _start_upsert(merger: _Merger, spark: SparkSession, notes_landing: str,
-                  events_landing: str, checkpoint: str, files_per_batch: int | None,
+                  events_landing: str | None, checkpoint: str, files_per_batch: int | None,
                   available_now: bool) -> StreamingQuery:
     ensure_utc(spark)
     writer = (_arrivals(spark, notes_landing, events_landing, files_per_batch).writeStream
@@ -201,6 +219,15 @@ def start_features_upsert(spark: SparkSession, notes_landing: str, events_landin
                          files_per_batch, available_now)
 
 
+def start_episodes_upsert(spark: SparkSession, notes_landing: str, table: str, state: str,
+                          checkpoint: str, n_buckets: int = 64, gap_days: int = episodes.GAP_DAYS,
+                          cfg: AEConfig = DEFAULT_CONFIG, files_per_batch: int | None = 1,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep the adverse-event episode ``table`` current as notes arrive."""
+    merger = _EpisodeMerger(table, state, n_buckets, cfg, None, gap_days=gap_days)
+    return _start_upsert(merger, spark, notes_landing, None, checkpoint, files_per_batch, available_now)
+
+
 def read_stored(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     """The stored table without its bucket column."""
     return spark.read.parquet(table).select(*columns)

@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from aewatch.operators import episodes
 from aewatch.operators import features as feat
 from aewatch.operators import labels as lab
 from aewatch.operators import text
@@ -112,3 +113,39 @@ def test_a_late_note_leaves_other_patients_rows_alone(spark, scratch):
     run()
     got = {r.note_id: r.note_text for r in spark.read.parquet(f"{base}/table").collect()}
     assert got == {"n2": rows["n2"].note_text, "n3": "marked", "n5": rows["n5"].note_text}
+
+
+def _episodes(mentions, gap):
+    """Episodes of mention rows by a plain loop."""
+    spans = {}
+    for m in sorted((m for m in mentions if m["entity_type"] == "AE"), key=lambda m: m["timestamp"]):
+        runs = spans.setdefault((m["patient_id"], m["entity_text"]), [])
+        if not runs or m["timestamp"] - runs[-1][-1]["timestamp"] > gap:
+            runs.append([])
+        runs[-1].append(m)
+    return Counter((*key, run[0]["timestamp"], run[-1]["timestamp"], len({m["note_id"] for m in run}),
+                    max((m["severity_grade"] for m in run if m["severity_grade"]), default=None))
+                   for key, runs in spans.items() for run in runs)
+
+
+def test_late_notes_join_episodes(spark, scratch):
+    """Made-up notes: exactly 14 days apart, one second more, and a late note between two episodes."""
+    base = os.path.join(scratch, "episodes")
+    at = lambda day, second=0: str(dt.datetime(2024, 3, 1, 9) + dt.timedelta(days=day, seconds=second))
+    arrivals = [
+        [("n1", "p1", at(0), "Severe nausea."), ("n2", "p1", at(14), "nausea"), ("n3", "p1", at(28, 1), "mild nausea, rash"),
+         ("n4", "p2", at(3), "no fatigue")],
+        [("n1", "p1", at(0), "Severe nausea."), ("n5", "p2", at(5), "rash"), ("n5", "p2", at(6), "rash")],
+        [("n6", "p1", at(20), "nausea again, grade 4 nausea"), ("n7", "p1", "unknown", "nausea")],
+    ]
+    everything = []
+    for i, rows in enumerate(arrivals):
+        everything += [(*r, T0) for r in rows]
+        _land(spark.createDataFrame(everything[-len(rows):], incremental.NOTES_RAW_SCHEMA), f"{base}/notes", f"c{i}")
+        incremental.start_episodes_upsert(spark, f"{base}/notes", f"{base}/table", f"{base}/state", f"{base}/ck",
+                                          n_buckets=2).awaitTermination()
+        notes = loaders.load_notes(spark.createDataFrame(everything, incremental.NOTES_RAW_SCHEMA))
+        want = _episodes(text.extract_mentions(notes).collect(), dt.timedelta(days=14))
+        got = _count(incremental.read_stored(spark, f"{base}/table", list(episodes.EPISODE_COLUMNS)))
+        assert got == want
+    assert len([r for r in got if r[0] == "p1" and r[4] == 4]) == 1

@@ -10,7 +10,7 @@ import pytest
 
 from aewatch.config import DEFAULT_CONFIG
 from aewatch.operators import features as feat
-from aewatch.operators import metrics, resampling
+from aewatch.operators import metrics, model, resampling
 from aewatch.plans import calibration, jobs, training
 from aewatch.plans.inputs import Tables
 from conftest import data_dir
@@ -88,3 +88,23 @@ def test_limits(spark):
     one = spark.createDataFrame([("p", 1, 0.8), ("p", 0, 0.3)], "patient_id string, y int, s double")
     for r in resampling.metric_limits(one, {"roc_auc": 1.0, "average_precision": 1.0, "brier_score": 0.065}, 20).collect():
         assert r["low"] == pytest.approx(r["value"]) == pytest.approx(r["high"])
+
+
+def test_subgroups_equal_metrics_of_their_rows(spark, trained):
+    _, run = trained
+    got = {(r["grouping"], r["subgroup"]): r for r in jobs.run_subgroup_performance(spark, data_dir("odd"), SMALL).collect()}
+    n_test = run.test.count()
+    for grouping in ("cancer_type", "age"):
+        assert sum(r["n_rows"] for (g, _), r in got.items() if g == grouping) == n_test
+    for key, rows in ((("drug", "Cisplatin"), run.test.where("has_Cisplatin = 1")),
+                      (("age", "unknown"), run.test.where("age < 0")), (("age", "60"), run.test.where("age >= 60 AND age < 70"))):
+        scored = model.score(run.pipeline, rows)
+        want = training.evaluation(scored).first()
+        if not want["n_test"]:
+            assert key not in got
+            continue
+        r = got[key]
+        assert r["n_rows"] == want["n_test"] and r["n_positive"] == want["fn"] + want["tp"]
+        assert r["flagged_share"] == pytest.approx((want["fp"] + want["tp"]) / want["n_test"])
+        for name in ("roc_auc", "average_precision", "brier_score"):
+            assert r[name] == (None if want[name] is None else pytest.approx(want[name])), (key, name)
