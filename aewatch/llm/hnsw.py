@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 8_192
+SHARD_ROWS = 16_384
 DEGREE = 24
 BUILD_WIDTH = 64
-SEARCH_WIDTH = 128
+SEARCH_WIDTH = 160
 SHRINK = 16
 BATCH = 512
 QUERY_DIVISOR = 20
@@ -111,10 +111,15 @@ class Graph:
         back[np.repeat(np.arange(len(nodes)), counts)[fits], place[fits]] = source[fits]
         for at in range(0, len(nodes), BATCH):
             part = nodes[at:at + BATCH]
-            both = np.concatenate([links[part], back[at:at + BATCH]], axis=1)
-            chosen = self._choose(part, both, 2 * self.degree)
-            links[part] = -1
-            links[part, :chosen.shape[1]] = chosen
+            both = -np.sort(-np.concatenate([links[part], back[at:at + BATCH]], axis=1), axis=1)
+            both[:, 1:][both[:, 1:] == both[:, :-1]] = -1
+            # Neighbours are chosen anew only where they no longer all fit.
+            full = (both >= 0).sum(axis=1) > 2 * self.degree
+            links[part] = -np.sort(-both, axis=1)[:, :2 * self.degree]
+            if full.any():
+                chosen = self._choose(part[full], both[full], 2 * self.degree)
+                links[part[full]] = -1
+                links[part[full], :chosen.shape[1]] = chosen
 
     def _descend(self, queries: np.ndarray, width: int, limit: int | None = None) -> np.ndarray:
         """Beam search from the top level down; node numbers, nearest first."""
