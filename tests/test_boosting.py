@@ -98,3 +98,17 @@ def test_search_on_more_rows_than_it_fits(spark):
     folds = train.selectExpr("patient_id", "cast(patient_id AS int) % 3 AS fold")
     found = model.random_search(train, folds, cfg).collect()
     assert len(found) == 2 and all(0.5 < r["mean_ap"] <= 1 for r in found)
+
+
+def test_joint_histograms_and_sibling_differences_are_exact():
+    """The root's and the smaller children's tables give every node's sums, few passes over the rows."""
+    x, y = made_up_rows(5000)
+    flags = np.random.default_rng(5).integers(0, 2, (len(y), 17))
+    binned = boosting.bin_columns(np.column_stack([x[:, :2], flags, x[:, 2]]), 19, 32)
+    tables = boosting._Histograms(binned, 32)
+    assert len(tables.groups) <= 4
+    at, value = np.arange(len(y)) % 3, np.random.default_rng(6).random(len(y))
+    got = tables.sums([value], 3, np.arange(len(y)), at)[0]
+    for node, column in itertools.product(range(3), range(20)):
+        own = at == node
+        assert np.allclose(got[node, column], np.bincount(binned[own, column], value[own], 32))
