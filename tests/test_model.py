@@ -174,3 +174,7 @@ def test_shapley_values_against_all_subsets():
                        * (expected(x, {*s, f}) - expected(x, set(s)))
                        for k in range(3) for s in itertools.combinations(others, k))
             assert got[f] == pytest.approx(want)
+
+
+def test_large_training_sets_are_learnt_by_many_tasks():
+    assert [model._partitions(n) for n in (0, 20_000, 270_000, 3_000_000, 12_000_000)] == [1, 1, 11, 12, 24]
